@@ -26,8 +26,21 @@ from shopfloor.functions.measures import (
 from shopfloor.schema import DELAY_CAUSES, NO_DELAY
 
 
+MEASURE_COLUMNS = [
+    "sched_duration_hrs", "actual_duration_hrs", "lead_time_us", "lead_time_hrs", "on_time",
+    "capacity_util_cents", "capacity_util_pct", "resource_util_cents", "resource_util_pct",
+    "month", "iso_week", "iso_year", "score", "delay", "segment_order", "sched_lead_time_hrs", "eff_segment",
+]
+
+
 def with_measures(jobs: DataFrame) -> DataFrame:
-    """The job rows with all derived measures appended (one output row per input row)."""
+    """The job rows with all derived measures appended (one output row per input row).
+
+    A table that already carries the measures (for example one written once
+    for a whole report) is returned as it is, so they are derived only once.
+    """
+    if set(MEASURE_COLUMNS).issubset(jobs.columns):
+        return jobs
     lead_us = micros_between("scheduled_start", "actual_end")
     cap_c = pct_hundredths("actual_qty", "machine_capacity")
     res_c = pct_hundredths("workers_assigned", "max_workers")

@@ -27,3 +27,20 @@ def read_job_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_job_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw CSV export files of the landing zone, one row per text line."""
     return spark.read.parquet(table_path(data_dir, "job_export_lines"))
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table of ``data_dir`` as a streaming source of its Parquet files.
+
+    A table stored as a folder is watched for new files; a table stored as a
+    single file is read through its parent folder, filtered to that file.
+    """
+    from shopfloor import storage
+
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if storage.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))

@@ -147,3 +147,62 @@ def is_local_path(path: str) -> bool:
 def ensure_local_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the plain files directly inside ``path``; empty if it does not exist."""
+    fs, p = _hadoop_fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(
+        s.getPath().getName() for s in fs.listStatus(p) if s.isFile() and not s.getPath().getName().startswith((".", "_"))
+    )
+
+
+class ChangeLog:
+    """Append-only table of batches, each visible once its commit marker exists.
+
+    A batch's rows go to ``data/batch_id=<id>/attempt=<uuid>`` and its marker
+    to ``commits/<id>__<uuid>``. A batch replayed after a failure writes a new
+    attempt; readers take one committed attempt per batch (replays produce the
+    same rows), and unmarked attempts stay invisible. Batch ids sort in commit
+    order.
+    """
+
+    def __init__(self, spark: SparkSession, table_dir: str):
+        self.spark = spark
+        self.dir = table_dir.rstrip("/")
+
+    def append(self, df: DataFrame, batch_id: str, partition_by: list[str] | None = None) -> None:
+        attempt = uuid.uuid4().hex[:12]
+        path = f"{self.dir}/data/batch_id={batch_id}/attempt={attempt}"
+        w = df.write.mode("errorifexists")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(path)
+        write_marker(self.spark, f"{self.dir}/commits/{batch_id}__{attempt}", batch_id)
+
+    def committed(self) -> dict[str, str]:
+        """Committed batch id -> attempt."""
+        out: dict[str, str] = {}
+        for name in list_files(self.spark, f"{self.dir}/commits"):
+            if "__" in name:
+                b, a = name.split("__", 1)
+                out[b] = max(out.get(b, a), a)
+        return out
+
+    def read(self, schema=None) -> DataFrame | None:
+        """Rows of all committed batches with their ``batch_id``; None when there are none."""
+        done = self.committed()
+        if not done:
+            return None
+        paths = [f"{self.dir}/data/batch_id={b}/attempt={a}" for b, a in sorted(done.items())]
+        reader = self.spark.read.option("basePath", f"{self.dir}/data")
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths).drop("attempt")
