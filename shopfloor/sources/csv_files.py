@@ -29,6 +29,8 @@ def scan_jobs_csv(spark: SparkSession, path: str, rename: dict[str, str] | None
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
         .option("nullValue", "\u0000")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return conform_jobs(raw, rename)

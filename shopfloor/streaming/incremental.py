@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from shopfloor import storage
 from shopfloor.operators.derive import with_measures
 from shopfloor.operators.kpis import avg_capacity_pct, avg_lead_hrs
+from shopfloor.operators.records import latest_export_order
 
 MONTHLY_COLUMNS = ["month", "job_count", "on_time_pct", "avg_capacity_pct", "avg_lead_hrs", "avg_efficiency"]
 _ROW_COLUMNS = [
@@ -92,7 +93,7 @@ class MonthlyKpiTable:
             return None
         run_id = storage.new_version_name()
         new = with_measures(records.join(files, "source_file", "left_semi")).where(F.col("job_id").isNotNull())
-        w = Window.partitionBy("job_id").orderBy(F.col("exported_at").desc_nulls_last(), F.col("source_file").desc_nulls_last())
+        w = Window.partitionBy("job_id").orderBy(*latest_export_order())
         newest = new.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
         newest = newest.select(*[c for c in _ROW_COLUMNS if c != "deleted"], F.lit(False).alias("deleted"))
 
