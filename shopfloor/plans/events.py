@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shopfloor import storage
 from shopfloor.operators import events as ev
 from shopfloor.operators import records as rec
-from shopfloor.schema import EVENT_SCHEMA
+from shopfloor.plans.records import CURRENT_JOBS_SQL
+from shopfloor.schema import EVENT_SCHEMA, JOB_FIELDS
 from shopfloor.sources import read_job_events, read_job_records
 from shopfloor.sources.tables import read_stream, table_path
 from shopfloor.streaming import completions, job_state
@@ -32,6 +33,19 @@ def job_state_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_state.current_states(spark, table)
 
 
+def _latest_set_sql(name: str, dtype) -> str:
+    unset = f"{name} IS NULL" + (f" OR isnan({name})" if dtype.typeName() == "double" else "")
+    return f"arg_max({name}, (event_time, event_id)) FILTER (WHERE NOT ({unset})) AS {name}"
+
+
+JOB_STATE_FROM_EVENTS_SQL = (
+    "SELECT job_id, "
+    + ", ".join(_latest_set_sql(n, t) for n, t in JOB_FIELDS[1:])
+    + ", max(event_time) AS last_event_time, arg_max(event_type, (event_time, event_id)) AS last_event_type, "
+    "count(DISTINCT event_id) AS event_count FROM (SELECT DISTINCT ON (event_id) * FROM job_events) GROUP BY job_id"
+)
+
+
 def replan_summary_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department: jobs planned, jobs replanned and the mean move of the planned start."""
     return ev.replan_summary_by_department(read_job_events(spark, data_dir))
@@ -69,6 +83,14 @@ def event_daily_on_time_by_department(spark: SparkSession, data_dir: str) -> Dat
     return ev.daily_on_time_by_department(ev.job_state_from_events(read_job_events(spark, data_dir)))
 
 
+EVENT_DAILY_ON_TIME_BY_DEPARTMENT_SQL = (
+    "WITH s AS (" + JOB_STATE_FROM_EVENTS_SQL + ") SELECT department, CAST(actual_end AS DATE) AS day, "
+    "count(*) AS finished_jobs, count(*) FILTER (WHERE actual_end <= scheduled_end) AS on_time_jobs, "
+    "count(*) FILTER (WHERE actual_end <= scheduled_end) * 1e2 / count(*) AS on_time_pct "
+    "FROM s WHERE actual_end IS NOT NULL AND department IS NOT NULL GROUP BY 1, 2"
+)
+
+
 def event_record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each job's event-feed state with its current exported row."""
     current = rec.current_jobs(read_job_records(spark, data_dir))
@@ -76,6 +98,18 @@ def event_record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return ev.event_record_reconciliation(current, states)
 
 
+def _same_sql(c: str) -> str:
+    return f"CASE WHEN c.job_id IS NOT NULL AND s.job_id IS NOT NULL THEN c.{c} IS NOT DISTINCT FROM s.{c} END"
+
+
+EVENT_RECORD_RECONCILIATION_SQL = (
+    "WITH c AS (" + CURRENT_JOBS_SQL + "), s AS (" + JOB_STATE_FROM_EVENTS_SQL + ") "
+    "SELECT coalesce(c.job_id, s.job_id) AS job_id, c.job_id IS NOT NULL AS in_records, s.job_id IS NOT NULL AS in_events, "
+    + _same_sql("actual_end") + " AS end_matches, " + _same_sql("actual_qty") + " AS qty_matches, "
+    + _same_sql("efficiency_score") + " AS score_matches FROM c FULL OUTER JOIN s ON c.job_id = s.job_id"
+)
+
+
 def hourly_completions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed jobs, units made and mean efficiency per hour, from the feed as a stream.
 
