@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from shopfloor.schema import CSV_HEADER_NAMES, CSV_HEADER_TO_COLUMN, JOB_FIELDS, MISSING_TOKENS
 
-# A field at the start of the line or after a comma: quoted with doubled
-# inner quotes, or any run of characters other than a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A field after a comma: quoted with doubled inner quotes, or any run of
+# characters other than a comma. Lines are matched with a comma put in front,
+# so every match consumes one comma and an empty first field is not skipped.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
@@ -29,7 +30,7 @@ def strip_carriage_return(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Array of the line's fields, quotes removed and doubled quotes undone."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
