@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +31,25 @@ DELTA_SCHEMA = "department string, on_time boolean, delta long"
 STATE_SCHEMA = "exported_us long, source_file string, department string, on_time boolean"
 
 
+def _newest(pdf: pd.DataFrame) -> tuple:
+    """(exported_us, source_file, department, on_time) of the row with the greatest export key."""
+    us = pdf["exported_us"].to_numpy()
+    top = us.max()
+    idx = np.flatnonzero(us == top)
+    if len(idx) > 1:
+        files = pdf["source_file"].to_numpy()[idx]
+        idx = idx[[max(range(len(idx)), key=lambda i: files[i] or "")]]
+    i = idx[0]
+    return int(top), pdf["source_file"].iat[i], pdf["department"].iat[i], bool(pdf["on_time"].iat[i])
+
+
 def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Signed contributions for one job: retract its old current row, add the new one."""
     best = None
     for pdf in batches:
         if pdf.empty:
             continue
-        top = pdf.sort_values(["exported_us", "source_file"], ascending=False, na_position="last").iloc[0]
-        cand = (int(top["exported_us"]), top["source_file"], top["department"], bool(top["on_time"]))
+        cand = _newest(pdf)
         if best is None or (cand[0], cand[1] or "") > (best[0], best[1] or ""):
             best = cand
     if best is None:
@@ -45,12 +57,11 @@ def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     old = state.get if state.exists else None
     if old is not None and (best[0], best[1] or "") <= (old[0], old[1] or ""):
         return
-    rows = []
-    if old is not None:
-        rows.append((old[2], bool(old[3]), -1))
-    rows.append((best[2], best[3], 1))
     state.update(best)
-    yield pd.DataFrame(rows, columns=["department", "on_time", "delta"])
+    if old is None:
+        yield pd.DataFrame({"department": [best[2]], "on_time": [best[3]], "delta": [1]})
+    else:
+        yield pd.DataFrame({"department": [old[2], best[2]], "on_time": [bool(old[3]), best[3]], "delta": [-1, 1]})
 
 
 def start_adherence_stream(records: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True):
