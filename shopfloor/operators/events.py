@@ -48,8 +48,13 @@ def fold_aggregates(events: DataFrame) -> list[Column]:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """The feed with repeated deliveries removed, partitioned by job id."""
-    return events.repartition("job_id").dropDuplicates(["job_id", "event_id"])
+    """The feed with repeated deliveries removed.
+
+    The de-duplication is planned as an aggregate on (job_id, event_id): copies
+    collapse inside each task, and the shuffle spreads even a job with a huge
+    number of events over many tasks.
+    """
+    return events.dropDuplicates(["job_id", "event_id"])
 
 
 def job_state_from_events(events: DataFrame) -> DataFrame:

@@ -42,11 +42,12 @@ def current_jobs(records: DataFrame) -> DataFrame:
 def job_id_conflicts(records: DataFrame) -> DataFrame:
     """Job ids with at least two distinct rows (all 18 columns, NaN equal to NaN).
 
-    The rows are hash-partitioned by job id once; both aggregations below are
-    grouped by keys that start with job id, so neither needs another shuffle.
+    Identical rows are first counted on all columns, which collapses copies
+    inside each task and spreads one job's versions over many tasks; the
+    per-job totals are then partial aggregates too, so a job exported very
+    many times never lands whole in one task.
     """
-    by_job = records.where(F.col("job_id").isNotNull()).repartition("job_id")
-    versions = by_job.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
+    versions = records.where(F.col("job_id").isNotNull()).groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
     return (
         versions.groupBy("job_id")
         .agg(
