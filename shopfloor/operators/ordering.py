@@ -68,3 +68,36 @@ def with_position(df: DataFrame, order_by: list[Column], name: str = "position")
     """Append a 1-based position in ``order_by`` order (which must be unique)."""
     out = running_totals(df, order_by, {name: F.lit(1)})
     return out.withColumn(name, F.col(name).cast("int"))
+
+
+def running_max_before(
+    df: DataFrame,
+    order_by: list[Column],
+    value: Column,
+    name: str,
+    partition_by: list[str],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Append ``name``: the greatest ``value`` of the earlier rows of each group, null for the first.
+
+    Built like ``running_totals``: range partitions on (group, order), a
+    maximum within each partition, and the maxima of all earlier partitions
+    of the group from a table with one row per partition and group. A group
+    larger than a partition is spread over several tasks.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc() for c in partition_by] + list(order_by)
+    tagged = (
+        df.withColumn("_v", value)
+        .repartitionByRange(n, *keys)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    w_local = Window.partitionBy("_pid", *partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_l", F.max("_v").over(w_local))
+    maxima = tagged.groupBy("_pid", *partition_by).agg(F.max("_v").alias("_t"))
+    w_off = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = maxima.select("_pid", *partition_by, F.max("_t").over(w_off).alias("_o"))
+    joined = local.join(offsets, ["_pid", *partition_by])
+    return joined.withColumn(name, F.greatest("_l", "_o")).drop("_pid", "_v", "_l", "_o")

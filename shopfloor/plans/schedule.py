@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import derive, delays, kpis
+from shopfloor.operators import derive, delays, kpis, machines
+from shopfloor.operators import records as rec
+from shopfloor.plans.records import CURRENT_JOBS_SQL
 from shopfloor.plans.sqltext import JOBS, rounded_ratio
 from shopfloor.sources import read_job_records
 
@@ -136,3 +138,19 @@ MONTHLY_QUANTITY_SQL = JOBS + (
     "SELECT month, CAST(coalesce(sum(scheduled_qty), 0) AS BIGINT) AS scheduled_qty, "
     "CAST(coalesce(sum(actual_qty), 0) AS BIGINT) AS actual_qty FROM jobs WHERE month IS NOT NULL GROUP BY month"
 )
+
+
+def machine_overlap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current jobs whose observed run overlaps an earlier run on the same machine."""
+    return machines.machine_overlaps(rec.current_jobs(read_job_records(spark, data_dir)))
+
+
+MACHINE_OVERLAP_INTERVALS_SQL = (
+    "WITH c AS (" + CURRENT_JOBS_SQL + "), r AS (SELECT machine_id, job_id, actual_start, actual_end FROM c "
+    "WHERE machine_id IS NOT NULL AND actual_start IS NOT NULL AND actual_end IS NOT NULL AND actual_end > actual_start), "
+    "w AS (SELECT *, max(actual_end) OVER (PARTITION BY machine_id ORDER BY actual_start, actual_end, job_id "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS overlapped_until FROM r) "
+    "SELECT machine_id, job_id, actual_start, actual_end, overlapped_until, "
+    "(epoch_us(least(overlapped_until, actual_end)) - epoch_us(actual_start)) / 3.6e9 AS overlap_hrs "
+    "FROM w WHERE overlapped_until > actual_start"
+)
