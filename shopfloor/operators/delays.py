@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.measures import clean
@@ -103,3 +103,25 @@ def top_machines_by_delay_hours(jobs: DataFrame, k: int = 5) -> DataFrame:
     top = per_machine.orderBy(F.col("total_delay_hrs").desc(), F.col("machine_id").asc()).limit(k)
     w = Window.orderBy(F.col("total_delay_hrs").desc(), F.col("machine_id").asc())
     return top.select(F.row_number().over(w).alias("rank"), "machine_id", "total_delay_hrs", "delayed_jobs")
+
+
+def cause_key() -> Column:
+    """A delay reason folded for comparison: lower case, whitespace runs as one space, no outer spaces."""
+    return F.trim(F.regexp_replace(F.lower(F.col("delay_reason")), "[ \t\r\n]+", " "))
+
+
+def delay_reason_variants(jobs: DataFrame) -> DataFrame:
+    """Delay reason texts that fold to the same cause key, with the rows of each text.
+
+    Only keys written in two or more ways are listed, so these are the labels
+    to clean before counting causes. Both steps aggregate distinct texts, so
+    the job rows are shuffled only as partial counts.
+    """
+    texts = (
+        jobs.where(F.col("delay_reason").isNotNull())
+        .groupBy("delay_reason")
+        .agg(F.count(F.lit(1)).alias("job_count"))
+        .withColumn("cause_key", cause_key())
+    )
+    keys = texts.groupBy("cause_key").agg(F.count(F.lit(1)).alias("variant_count")).where(F.col("variant_count") >= 2)
+    return texts.join(keys, "cause_key").select("cause_key", "delay_reason", "job_count", "variant_count")

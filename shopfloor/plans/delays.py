@@ -190,3 +190,17 @@ TOP_MACHINES_BY_DELAY_HOURS_SQL = (
     "WHERE machine_id IS NOT NULL GROUP BY 1), r AS (SELECT CAST(row_number() OVER (ORDER BY total_delay_hrs DESC, "
     "machine_id) AS INTEGER) AS rank, machine_id, total_delay_hrs, delayed_jobs FROM m) SELECT * FROM r WHERE rank <= 5"
 )
+
+
+def delay_reason_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay reason texts that differ only in case or whitespace, with their row counts."""
+    return delays.delay_reason_variants(read_job_records(spark, data_dir))
+
+
+DELAY_REASON_VARIANTS_SQL = (
+    "WITH t AS (SELECT delay_reason, count(*) AS job_count, "
+    "trim(regexp_replace(lower(delay_reason), '[ \\t\\r\\n]+', ' ', 'g')) AS cause_key "
+    "FROM job_records WHERE delay_reason IS NOT NULL GROUP BY delay_reason), "
+    "k AS (SELECT cause_key, count(*) AS variant_count FROM t GROUP BY cause_key HAVING count(*) >= 2) "
+    "SELECT cause_key, delay_reason, job_count, variant_count FROM t JOIN k USING (cause_key)"
+)
