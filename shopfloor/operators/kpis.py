@@ -14,7 +14,7 @@ is half-to-even on the exact quotient.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.measures import MICROS_PER_HOUR, round_ratio_half_even
@@ -175,6 +175,33 @@ def weekly_adherence(jobs: DataFrame) -> DataFrame:
     )
 
 
+def rolling_on_time_by_department(jobs: DataFrame, weeks: int = 4) -> DataFrame:
+    """Per department and week of planned start: the week's jobs and the trailing ``weeks``-week on-time rate.
+
+    Weeks start on Monday. The trailing window covers this week and the
+    ``weeks - 1`` calendar weeks before it, whether or not they had jobs. The
+    window runs over the weekly counts (one row per department and week), not
+    over job rows, so its input stays small however many jobs there are.
+    """
+    m = with_measures(jobs).where(F.col("scheduled_start").isNotNull())
+    m = m.withColumn("week_start", F.to_date(F.date_trunc("week", F.col("scheduled_start"))))
+    weekly = _grouped(
+        m,
+        ["department", "week_start"],
+        [F.count(F.lit(1)).alias("job_count"), _on_time_count().alias("on_time_jobs")],
+    )
+    day = F.datediff(F.col("week_start"), F.lit("1970-01-01").cast("date"))
+    w = Window.partitionBy("department").orderBy(day).rangeBetween(-7 * (weeks - 1), 0)
+    return weekly.select(
+        "department",
+        "week_start",
+        "job_count",
+        "on_time_jobs",
+        F.sum("job_count").over(w).alias("trailing_jobs"),
+        F.sum("on_time_jobs").over(w).alias("trailing_on_time_jobs"),
+    ).withColumn("trailing_on_time_pct", F.col("trailing_on_time_jobs") * 100.0 / F.col("trailing_jobs"))
+
+
 # ---- capacity, crew, lead time ------------------------------------------------
 
 

@@ -154,3 +154,19 @@ MACHINE_OVERLAP_INTERVALS_SQL = (
     "(epoch_us(least(overlapped_until, actual_end)) - epoch_us(actual_start)) / 3.6e9 AS overlap_hrs "
     "FROM w WHERE overlapped_until > actual_start"
 )
+
+
+def rolling_on_time_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing four-week on-time rate per department, week by week of planned start."""
+    return kpis.rolling_on_time_by_department(read_job_records(spark, data_dir))
+
+
+ROLLING_ON_TIME_BY_DEPARTMENT_SQL = JOBS + (
+    ", w AS (SELECT department, CAST(date_trunc('week', scheduled_start) AS DATE) AS week_start, count(*) AS job_count, "
+    "count(*) FILTER (WHERE on_time) AS on_time_jobs FROM jobs "
+    "WHERE department IS NOT NULL AND scheduled_start IS NOT NULL GROUP BY 1, 2), "
+    "r AS (SELECT *, sum(job_count) OVER t AS trailing_jobs, sum(on_time_jobs) OVER t AS trailing_on_time_jobs FROM w "
+    "WINDOW t AS (PARTITION BY department ORDER BY week_start - DATE '1970-01-01' RANGE BETWEEN 21 PRECEDING AND CURRENT ROW)) "
+    "SELECT department, week_start, job_count, on_time_jobs, trailing_jobs, trailing_on_time_jobs, "
+    "trailing_on_time_jobs * 1e2 / trailing_jobs AS trailing_on_time_pct FROM r"
+)
