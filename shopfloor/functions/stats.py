@@ -56,7 +56,7 @@ def regression_statistics() -> list[Column]:
     r = F.when(raw_r > 1.0, 1.0).when(raw_r < -1.0, -1.0).otherwise(raw_r)
     k = n - 2
     resid = F.greatest(F.lit(0.0), syy - slope * sxy)
-    std_err = F.when(k >= 1, F.sqrt(resid / k / sxx))
+    std_err = F.when((k >= 1) & (sxx > 0), F.sqrt(resid / k / sxx))
     p_value = F.when((k >= 1) & r.isNotNull(), regr_t_pvalue(r, k))
     return [
         n.cast("long").alias("n"),

@@ -45,10 +45,9 @@ def segment_report(jobs: DataFrame) -> DataFrame:
         "n",
         F.sum("n").over(everything).alias("_all"),
         F.sum(F.when(F.col("segment_order").isNotNull(), F.col("n"))).over(everything).alias("_banded"),
-    ).where(F.col("segment_order").isNotNull())
-    bands = F.broadcast(band_table(jobs.sparkSession))
-    out = bands.join(per_band, "segment_order", "left")
-    # Empty bands have no totals on their row; take them from the other bands.
+    )
+    # The row of jobs without a band stays until its totals have reached every band.
+    out = band_table(jobs.sparkSession).join(per_band, "segment_order", "full")
     out = out.withColumns(
         {
             "_all": F.max("_all").over(everything),
@@ -56,7 +55,7 @@ def segment_report(jobs: DataFrame) -> DataFrame:
         }
     )
     n = F.coalesce("n", F.lit(0))
-    return out.select(
+    return out.where(F.col("eff_segment").isNotNull()).select(
         "segment_order",
         "eff_segment",
         n.cast("long").alias("job_count"),

@@ -29,7 +29,7 @@ def _on_time_count() -> Column:
 
 def on_time_pct() -> Column:
     """On-time rows as a percentage of all rows."""
-    return _on_time_count() * 100.0 / F.count(F.lit(1))
+    return F.try_divide(_on_time_count() * 100.0, F.count(F.lit(1)))
 
 
 def on_time_pct_rounded(places: int = 1) -> Column:
@@ -315,7 +315,8 @@ def kpi_dashboard(jobs: DataFrame) -> DataFrame:
 
     One ``Expand`` feeds a single aggregate over three grouping sets;
     ``grouping_id`` tells the overall row from a group whose key is null, and
-    null department or shift groups are left out.
+    null department or shift groups are left out. An empty table has the
+    overall row too, which grouping sets leave out there.
     """
     m = with_measures(jobs)
     g = m.groupingSets([[], ["department"], ["shift"]], "department", "shift").agg(
@@ -323,9 +324,17 @@ def kpi_dashboard(jobs: DataFrame) -> DataFrame:
     )
     level = F.when(F.col("_gid") == 3, "overall").when(F.col("_gid") == 1, "department").otherwise("shift")
     key = F.when(F.col("_gid") == 1, F.col("department")).when(F.col("_gid") == 2, F.col("shift"))
+    found = g.select(level.alias("level"), key.alias("group_key"), *DASHBOARD_COLUMNS, F.lit(0).alias("_spare"))
+    none = m.limit(0).agg(*dashboard_measures()).select(
+        F.lit("overall").alias("level"), F.lit(None).cast("string").alias("group_key"), *DASHBOARD_COLUMNS, F.lit(1).alias("_spare")
+    )
+    first = Window.partitionBy("level", "group_key").orderBy("_spare")
     return (
-        g.select(level.alias("level"), key.alias("group_key"), *DASHBOARD_COLUMNS)
-        .where((F.col("level") == "overall") | F.col("group_key").isNotNull())
+        found.where((F.col("level") == "overall") | F.col("group_key").isNotNull())
+        .unionByName(none)
+        .withColumn("_nth", F.row_number().over(first))
+        .where("_nth = 1")
+        .drop("_spare", "_nth")
     )
 
 

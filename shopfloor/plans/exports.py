@@ -36,18 +36,17 @@ def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_job_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the loaded CSV jobs into the stored current-job table and return the new version.
 
-    The first merge starts from the latest export of each job in job_records.
-    Merging the same batch again gives the same table.
+    Each merge takes the latest export of every job in job_records as it is
+    now, keeps stored jobs that are no longer there, and lets CSV rows replace
+    both. Merging the same batch again gives the same table.
     """
     tag = storage.input_tag(table_path(data_dir, "job_records"), table_path(data_dir, "job_export_lines"))
     table = storage.location(spark, "current_with_exports", tag)
     base_path = storage.latest_version(spark, table)
-    if base_path is None:
-        current = rec.current_jobs(read_job_records(spark, data_dir)).withColumnRenamed("source_file", "source").drop(
-            "exported_at"
-        )
-    else:
-        current = spark.read.parquet(base_path)
+    current = rec.current_jobs(read_job_records(spark, data_dir)).withColumnRenamed("source_file", "source").drop("exported_at")
+    if base_path is not None:
+        stored = spark.read.parquet(base_path)
+        current = current.unionByName(stored.join(current.select("job_id"), "job_id", "left_anti"))
     csv_rows = ingest_job_exports(spark, data_dir)
     merged = exports.merge_current(current, csv_rows)
     path = storage.publish(merged, table)

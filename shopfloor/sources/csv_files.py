@@ -20,12 +20,17 @@ class MissingColumn(ValueError):
     """A table lacks one of the sixteen job columns."""
 
 
-def scan_jobs_csv(spark: SparkSession, path: str, rename: dict[str, str] | None = None) -> DataFrame:
-    """Job rows from CSV files with a header line, typed by name."""
+def scan_jobs_csv(spark: SparkSession, path: str, rename: dict[str, str] | None = None, multi_line: bool = True) -> DataFrame:
+    """Job rows from CSV files with a header line, typed by name.
+
+    Quoted fields may hold line breaks. That makes each file one task's work;
+    for very large files without such fields, ``multi_line=False`` lets Spark
+    split them.
+    """
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", multi_line)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
         .option("nullValue", "\u0000")

@@ -1,9 +1,7 @@
 """Parsing CSV export text with Spark expressions.
 
 The landing zone stores export files as rows of text lines. Lines are split
-into fields by one regular expression (a field is either a double-quoted
-string with doubled inner quotes or a run of non-comma characters), bound to
-job columns by the names in each file's header line, and typed with
+into fields at the commas outside double quotes, bound to job columns by the names in each file's header line, and typed with
 ``try_cast`` so a bad value becomes null instead of failing the job. Nothing
 runs in Python: a data line never leaves the JVM.
 """
@@ -15,29 +13,32 @@ from pyspark.sql import functions as F
 
 from shopfloor.schema import CSV_HEADER_NAMES, CSV_HEADER_TO_COLUMN, JOB_FIELDS, MISSING_TOKENS
 
-# A field after a comma: quoted with doubled inner quotes, or any run of
-# characters other than a comma. Lines are matched with a comma put in front,
-# so every match consumes one comma and an empty first field is not skipped.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+#: Stands for a separating comma while a line is split: the unit separator, which text exports don't hold.
+SEPARATOR = "\x1f"
 
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
 def strip_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:
-    """Array of the line's fields, quotes removed and doubled quotes undone."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    """Array of the line's fields, enclosing quotes removed and doubled quotes undone.
+
+    Quotes cut the line into parts that are outside and inside quotes in turn,
+    and only commas outside separate fields. The work is linear in the line's
+    length. A quote that is never closed holds the rest of the line.
+    """
+    parts = F.split(line, '"', -1)
+    marked = F.transform(parts, lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", SEPARATOR)).otherwise(part))
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.regexp_replace(F.substring(f, 2, 1 << 30), '"$', "")
-        return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(f)
+        return F.when(quoted, F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
 
-    return F.transform(raw, unquote)
+    return F.transform(F.split(F.array_join(marked, '"'), SEPARATOR, -1), unquote)
 
 
 def missing_to_null(f: Column, tokens: list[str] | None = None) -> Column:
@@ -52,8 +53,7 @@ def parse_timestamp(f: Column) -> Column:
 
 def parse_integer(f: Column) -> Column:
     """An integer, also written as an integral decimal ('12.0'); otherwise null."""
-    d = f.try_cast("decimal(38,10)")
-    return F.when(d == F.floor(d), d.try_cast("long"))
+    return F.regexp_extract(f, r"^([+-]?\d+)(?:\.0*)?$", 1).try_cast("long")
 
 
 def parse_double(f: Column) -> Column:

@@ -1,6 +1,6 @@
 """Monthly KPIs over current jobs, refreshed incrementally by export runs.
 
-Each run takes the export files not processed yet (whole files, so a file is
+Each run takes the exports not processed yet (a file name and a time, so an export is
 never split between runs), works out which jobs they change, and rewrites
 only the months those changes touch:
 
@@ -81,18 +81,22 @@ class MonthlyKpiTable:
     # ---- one run ----------------------------------------------------------------------------
 
     def run(self, records: DataFrame, exported_until=None) -> str | None:
-        """Process the unprocessed export files (those first exported by ``exported_until``)."""
-        files = records.groupBy("source_file").agg(F.min("exported_at").alias("_first"))
+        """Process the exports not processed yet (up to ``exported_until``).
+
+        An export is a file name and a time: rows exported later under the
+        name of an earlier file are new.
+        """
+        export = ["source_file", "exported_at"]
+        files = records.select(*export).distinct()
         if exported_until is not None:
-            files = files.where(F.col("_first") <= F.lit(exported_until))
+            files = files.where(F.col("exported_at") <= F.lit(exported_until))
         done = self.processed_files()
         if done is not None:
-            files = files.join(done.select("source_file"), "source_file", "left_anti")
-        files = files.select("source_file")
+            files = files.join(done.select(*export), export, "left_anti")
         if files.isEmpty():
             return None
         run_id = storage.new_version_name()
-        new = with_measures(records.join(files, "source_file", "left_semi")).where(F.col("job_id").isNotNull())
+        new = with_measures(records.join(files, export, "left_semi")).where(F.col("job_id").isNotNull())
         w = Window.partitionBy("job_id").orderBy(*latest_export_order())
         newest = new.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
         newest = newest.select(*[c for c in _ROW_COLUMNS if c != "deleted"], F.lit(False).alias("deleted"))
