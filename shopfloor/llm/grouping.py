@@ -18,7 +18,7 @@ def in_blocks(rows: DataFrame, keys: list[str], member: str, blocks: Column) ->
     ``blocks`` says into how many blocks a group is cut. A row belongs to one
     block by the hash of ``member`` and goes to every pair of blocks with its
     own in it; a group of one block stays whole. ``block_a`` and ``block_b``
-    join the group's key, and rows of one key come out together.
+    join the group's key. Rows of one key come out together, in order of ``member``.
     """
     by = [*keys, "block_a", "block_b"]
     return (
@@ -30,7 +30,7 @@ def in_blocks(rows: DataFrame, keys: list[str], member: str, blocks: Column) ->
         .withColumn("block_b", F.greatest("_own", "_other"))
         .drop("_blocks", "_own", "_other")
         .repartition(*by)
-        .sortWithinPartitions(*by)
+        .sortWithinPartitions(*by, member)
     )
 
 
@@ -78,17 +78,26 @@ def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> lis
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (a, b): each linked ``id`` with the smallest id it can reach.
 
-    Labels spread along links and then jump to their own label's label, so the
-    rounds grow with the logarithm of a component's width. Minima are formed
-    before each shuffle, which keeps ids with very many links cheap.
+    In every round each group of ids joins its neighbour that comes first in a
+    random order, and links between the joined groups are all that remains. So
+    links shrink fast, and the rounds grow with the logarithm of a component's
+    size. Minima are formed before each shuffle, which keeps groups with very
+    many links cheap.
     """
-    both = saved(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
-    labels = saved(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("a")).alias("component")), "labels")
-    while True:
-        heard = both.join(labels.select(F.col("id").alias("b"), "component"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("heard"))
-        lower = labels.join(heard, "id").select("id", F.col("component").alias("before"), F.least("component", "heard").alias("near"))
-        jump = labels.select(F.col("id").alias("near"), F.col("component").alias("far"))
-        after = saved(lower.join(jump, "near").select("id", "before", F.least("near", "far").alias("component")), "labels")
-        if after.where("before != component").isEmpty():
-            return after.select("id", "component")
-        labels = after.select("id", "component")
+    links = saved(links.select("a", "b").where("a != b").distinct(), "links")
+    members, turn = None, 0
+    while members is None or not links.isEmpty():
+        ranked = lambda name, turn=turn: F.struct(F.xxhash64(name, F.lit(turn)).alias("rank"), F.col(name).alias("id"))
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        first = both.groupBy("a").agg(F.min(ranked("b")).alias("first"))
+        joins = saved(first.select(F.col("a").alias("group"), F.least("first", ranked("a"))["id"].alias("into")), "joins")
+        if members is None:
+            members = joins.select(F.col("group").alias("id"), F.col("into").alias("group"))
+        else:
+            members = saved(members.join(joins, "group", "left").select("id", F.coalesce("into", "group").alias("group")), "members")
+        left, right = (joins.select(F.col("group").alias(x), F.col("into").alias(f"{x}_into")) for x in ("a", "b"))
+        between = links.join(left, "a").join(right, "b").where("a_into != b_into")
+        links = saved(between.select(F.least("a_into", "b_into").alias("a"), F.greatest("a_into", "b_into").alias("b")).distinct(), "links")
+        turn += 1
+    smallest = members.groupBy("group").agg(F.min("id").alias("component"))
+    return members.join(smallest, "group").select("id", "component")
