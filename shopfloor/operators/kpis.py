@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.measures import MICROS_PER_HOUR, round_ratio_half_even
 from shopfloor.operators.derive import with_measures
+from shopfloor.operators.percentiles import exact_percentiles
 
 # ---- measures ---------------------------------------------------------------
 
@@ -78,14 +79,10 @@ def avg_lead_hrs_rounded(places: int = 2) -> Column:
     return round_ratio_half_even(_lead_sum(), F.count("lead_time_us") * MICROS_PER_HOUR, places)
 
 
-def lead_percentiles(qs: list[float]) -> Column:
-    """Exact percentiles of lead time, interpolated at rank (n - 1) q.
-
-    Spark's exact ``percentile`` keeps one counter per distinct value, and lead
-    times are second-grained within a bounded range, so its state stays small
-    however many jobs there are.
-    """
-    return F.percentile("lead_time_hrs", qs)
+def with_lead_percentiles(stats: DataFrame, measured: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the exact median and P95 lead time of each group of ``measured`` to its row in ``stats``."""
+    quantiles = {"p50_lead_hrs": 0.5, "p95_lead_hrs": 0.95}
+    return stats.join(exact_percentiles(measured, keys, "lead_time_us", quantiles, float(MICROS_PER_HOUR)), keys, "left")
 
 
 def efficiency_stats() -> list[Column]:
@@ -97,16 +94,13 @@ def efficiency_stats() -> list[Column]:
 
 
 def dashboard_measures() -> list[Column]:
-    """All KPI-dashboard measures, unrounded, in report column order."""
-    p = lead_percentiles([0.5, 0.95])
+    """The KPI-dashboard measures, unrounded, but for the lead-time percentiles."""
     return [
         F.count(F.lit(1)).alias("job_count"),
         on_time_pct().alias("on_time_pct"),
         avg_delay_late().alias("avg_delay_late_hrs"),
         avg_capacity_pct().alias("avg_capacity_pct"),
         avg_lead_hrs().alias("avg_lead_hrs"),
-        p[0].alias("p50_lead_hrs"),
-        p[1].alias("p95_lead_hrs"),
         avg_resource_pct().alias("avg_resource_pct"),
         *efficiency_stats(),
     ]
@@ -234,10 +228,9 @@ def resource_by(jobs: DataFrame, key: str, places: int = 1) -> DataFrame:
 
 
 def lead_time_summary(jobs: DataFrame) -> DataFrame:
-    p = lead_percentiles([0.5, 0.95])
-    return with_measures(jobs).agg(
-        avg_lead_hrs().alias("avg_lead_hrs"), p[0].alias("p50_lead_hrs"), p[1].alias("p95_lead_hrs")
-    )
+    m = with_measures(jobs).withColumn("_table", F.lit(1))
+    mean = m.agg(avg_lead_hrs().alias("avg_lead_hrs")).withColumn("_table", F.lit(1))
+    return with_lead_percentiles(mean, m, ["_table"]).drop("_table")
 
 
 def lead_time_by(jobs: DataFrame, key: str, places: int = 2) -> DataFrame:
@@ -247,17 +240,8 @@ def lead_time_by(jobs: DataFrame, key: str, places: int = 2) -> DataFrame:
 def lead_time_percentiles_by(jobs: DataFrame, key: str) -> DataFrame:
     """Exact mean, median and P95 lead time per key, over jobs with a lead time."""
     m = with_measures(jobs).where(F.col("lead_time_us").isNotNull())
-    p = lead_percentiles([0.5, 0.95])
-    return _grouped(
-        m,
-        [key],
-        [
-            F.count(F.lit(1)).alias("job_count"),
-            avg_lead_hrs().alias("avg_lead_hrs"),
-            p[0].alias("p50_lead_hrs"),
-            p[1].alias("p95_lead_hrs"),
-        ],
-    )
+    means = _grouped(m, [key], [F.count(F.lit(1)).alias("job_count"), avg_lead_hrs().alias("avg_lead_hrs")])
+    return with_lead_percentiles(means, m, [key])
 
 
 def approx_lead_time_percentiles_by(jobs: DataFrame, key: str, accuracy: int = 10000) -> DataFrame:
@@ -311,9 +295,10 @@ def approx_efficiency_quantiles_by(jobs: DataFrame, key: str, accuracy: int = 10
 
 
 def kpi_dashboard(jobs: DataFrame) -> DataFrame:
-    """All KPI measures overall, per department and per shift, in one pass.
+    """All KPI measures overall, per department and per shift.
 
-    One ``Expand`` feeds a single aggregate over three grouping sets;
+    One ``Expand`` feeds a single aggregate over three grouping sets, to which
+    the lead-time percentiles of the same groups are joined;
     ``grouping_id`` tells the overall row from a group whose key is null, and
     null department or shift groups are left out. An empty table has the
     overall row too, which grouping sets leave out there.
@@ -324,23 +309,28 @@ def kpi_dashboard(jobs: DataFrame) -> DataFrame:
     )
     level = F.when(F.col("_gid") == 3, "overall").when(F.col("_gid") == 1, "department").otherwise("shift")
     key = F.when(F.col("_gid") == 1, F.col("department")).when(F.col("_gid") == 2, F.col("shift"))
-    found = g.select(level.alias("level"), key.alias("group_key"), *DASHBOARD_COLUMNS, F.lit(0).alias("_spare"))
+    found = g.select(level.alias("level"), key.alias("group_key"), "*", F.lit(0).alias("_spare")).drop("_gid", "department", "shift")
     none = m.limit(0).agg(*dashboard_measures()).select(
-        F.lit("overall").alias("level"), F.lit(None).cast("string").alias("group_key"), *DASHBOARD_COLUMNS, F.lit(1).alias("_spare")
+        F.lit("overall").alias("level"), F.lit(None).cast("string").alias("group_key"), "*", F.lit(1).alias("_spare")
     )
     first = Window.partitionBy("level", "group_key").orderBy("_spare")
-    return (
+    stats = (
         found.where((F.col("level") == "overall") | F.col("group_key").isNotNull())
         .unionByName(none)
         .withColumn("_nth", F.row_number().over(first))
         .where("_nth = 1")
-        .drop("_spare", "_nth")
+        .withColumn("_key", F.coalesce("group_key", F.lit("")))
     )
+    groups = {"overall": F.lit(""), "department": F.col("department"), "shift": F.col("shift")}
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("level"), k.alias("_key")) for name, k in groups.items()]))
+    levels = m.select("lead_time_us", each.alias("_group")).select("lead_time_us", "_group.*")
+    return with_lead_percentiles(stats, levels, ["level", "_key"]).select("level", "group_key", *DASHBOARD_COLUMNS)
 
 
 def department_shift_kpis(jobs: DataFrame) -> DataFrame:
     """The dashboard measures per (department, shift) pair."""
-    return _grouped(with_measures(jobs), ["department", "shift"], dashboard_measures())
+    m, keys = with_measures(jobs), ["department", "shift"]
+    return with_lead_percentiles(_grouped(m, keys, dashboard_measures()), m, keys).select(*keys, *DASHBOARD_COLUMNS)
 
 
 def machine_kpi_scorecard(jobs: DataFrame) -> DataFrame:
