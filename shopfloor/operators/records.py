@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.schema import DEPARTMENTS, JOB_COLUMNS, RECORD_COLUMNS
+from shopfloor.functions.measures import clean
+from shopfloor.schema import DELAY_CAUSES, DEPARTMENTS, JOB_COLUMNS, NO_DELAY, RECORD_COLUMNS, SHIFTS
 
 
 def latest_export_order() -> list[Column]:
@@ -117,3 +118,53 @@ def open_jobs_by_machine(current: DataFrame) -> DataFrame:
             F.min(F.when(is_open, F.col("scheduled_start"))).alias("oldest_open_start"),
         )
     )
+
+
+def job_version_history(records: DataFrame) -> DataFrame:
+    """Every state in which a job was exported, with the period it held.
+
+    Of the exports of a job at one time, the one that ``current_jobs`` would
+    choose counts. An export opens a new version if any job column differs
+    from the export before; null equals null and NaN equals NaN. One shuffle
+    and one sort serve all steps, as each of them follows the same order.
+    """
+    w = Window.partitionBy("job_id").orderBy(F.col("exported_at").asc_nulls_first(), *latest_export_order()[1:])
+    by_time = Window.partitionBy("job_id").orderBy(F.col("exported_at").asc_nulls_first())
+    state = F.struct(*JOB_COLUMNS)
+    exports = (
+        records.where(F.col("job_id").isNotNull())
+        .withColumns({"_first": F.row_number().over(w) == 1, "_before": F.lag("exported_at").over(w)})
+        .where(F.col("_first") | ~F.col("exported_at").eqNullSafe(F.col("_before")))
+    )
+    versions = exports.withColumn("_state", F.lag(state).over(by_time)).where(F.col("_state").isNull() | ~state.eqNullSafe(F.col("_state")))
+    return versions.select(
+        *JOB_COLUMNS,
+        F.row_number().over(by_time).alias("version"),
+        F.col("exported_at").alias("valid_from"),
+        F.lead("exported_at").over(by_time).alias("valid_to"),
+    )
+
+
+#: White space in labels: space, tab, line feed, carriage return and no-break space.
+LABEL_SPACE = "[ \\t\\n\\r\\u00A0]+"
+
+
+def documented_label(text: Column, names: list[str]) -> Column:
+    """The name that ``text`` equals but for the case of A-Z and white space; ``text`` itself if there is none."""
+    folded = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    folded = F.trim(F.regexp_replace(folded, LABEL_SPACE, " "))
+    known = F.create_map(*[F.lit(x) for name in names for x in (name.lower(), name)])
+    return F.coalesce(F.element_at(known, folded), text)
+
+
+def analysis_ready_jobs(current: DataFrame) -> DataFrame:
+    """One clean row per job of ``current``: labels in their documented spelling, NaN as null, all else unchanged."""
+    return current.select(JOB_COLUMNS).withColumns(
+        {
+            "department": documented_label(F.col("department"), DEPARTMENTS),
+            "shift": documented_label(F.col("shift"), SHIFTS),
+            "delay_reason": documented_label(F.col("delay_reason"), [NO_DELAY, *DELAY_CAUSES]),
+            "efficiency_score": clean("efficiency_score"),
+            "delay_hours": clean("delay_hours"),
+        }
+    )

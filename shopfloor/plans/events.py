@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopfloor import storage
 from shopfloor.operators import events as ev
@@ -113,25 +112,16 @@ EVENT_RECORD_RECONCILIATION_SQL = (
 def hourly_completions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed jobs, units made and mean efficiency per hour, from the feed as a stream.
 
-    The stream appends each window once it is closed. Windows still open when
-    the available input runs out are not final yet; they are computed from
-    the feed directly and returned alongside, marked by their absence from
-    the closed-window table.
+    The stream appends each window once it is closed. Windows that are still
+    open when the input runs out, or that closed before an event which the
+    feed delivered out of order, are computed from the feed.
     """
     tag = _tag(data_dir)
     table = storage.location(spark, "hourly_completions", tag)
     ckpt = storage.location(spark, "_checkpoints", "hourly_completions", tag)
     q = completions.start_hourly_completions_stream(read_stream(spark, data_dir, "job_events", EVENT_SCHEMA), table, ckpt)
     q.awaitTermination()
-    closed = completions.closed_windows(spark, table)
-    feed = read_job_events(spark, data_dir)
-    if closed is None:
-        return completions.hourly_completions(feed)
-    last_end = closed.agg(F.max("window_end")).first()[0]
-    if last_end is not None:
-        feed = feed.where(F.col("event_time") >= F.lit(last_end))
-    still_open = completions.hourly_completions(feed).join(closed.select("window_start"), "window_start", "left_anti")
-    return closed.unionByName(still_open)
+    return completions.complete_windows(completions.closed_windows(spark, table), read_job_events(spark, data_dir))
 
 
 HOURLY_COMPLETIONS_STREAM_SQL = (

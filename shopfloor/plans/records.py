@@ -9,7 +9,7 @@ from shopfloor import storage
 from shopfloor.operators import records as rec
 from shopfloor.sources import read_job_records
 from shopfloor.plans.sqltext import measures_from
-from shopfloor.schema import JOB_COLUMNS
+from shopfloor.schema import DELAY_CAUSES, DEPARTMENTS, JOB_COLUMNS, NO_DELAY, SHIFTS
 from shopfloor.sources.tables import table_path
 from shopfloor.streaming.incremental import MonthlyKpiTable
 
@@ -32,6 +32,45 @@ CURRENT_JOBS_SQL = (
 )
 
 
+def job_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state in which each job was exported, published as a table to compute any figure as of a past date."""
+    table = storage.location(spark, "job_versions", _tag(data_dir))
+    return spark.read.parquet(storage.publish(rec.job_version_history(read_job_records(spark, data_dir)), table))
+
+
+_CHANGED_SQL = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER t" for c in JOB_COLUMNS[1:])
+
+JOB_VERSION_HISTORY_SQL = (
+    "WITH e AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY job_id, exported_at ORDER BY "
+    "source_file DESC NULLS LAST, " + ", ".join(f"{c} ASC NULLS LAST" for c in JOB_COLUMNS[1:]) + ") AS rn "
+    "FROM job_records WHERE job_id IS NOT NULL) WHERE rn = 1), "
+    "v AS (SELECT *, row_number() OVER t = 1 OR " + _CHANGED_SQL + " AS changed FROM e "
+    "WINDOW t AS (PARTITION BY job_id ORDER BY exported_at NULLS FIRST)) "
+    "SELECT " + ", ".join(JOB_COLUMNS) + ", CAST(row_number() OVER t AS INTEGER) AS version, exported_at AS valid_from, "
+    "lead(exported_at) OVER t AS valid_to FROM v WHERE changed WINDOW t AS (PARTITION BY job_id ORDER BY exported_at NULLS FIRST)"
+)
+
+
+def analysis_ready_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean job table that analyses start from, published as a new version."""
+    table = storage.location(spark, "analysis_ready_jobs", _tag(data_dir))
+    return spark.read.parquet(storage.publish(rec.analysis_ready_jobs(rec.current_jobs(read_job_records(spark, data_dir))), table))
+
+
+def _label_sql(column: str, names: list[str]) -> str:
+    folded = f"trim(regexp_replace(lower({column}), '[ \\t\\n\\r\\x{{00A0}}]+', ' ', 'g'))"
+    cases = " ".join(f"WHEN '{n.lower()}' THEN '{n}'" for n in names)
+    return f"CASE {folded} {cases} ELSE {column} END AS {column}"
+
+
+ANALYSIS_READY_JOBS_SQL = (
+    "SELECT * EXCLUDE (source_file, exported_at) REPLACE ("
+    + ", ".join([_label_sql("department", DEPARTMENTS), _label_sql("shift", SHIFTS), _label_sql("delay_reason", [NO_DELAY, *DELAY_CAUSES])])
+    + ", CASE WHEN NOT isnan(efficiency_score) THEN efficiency_score END AS efficiency_score, "
+    "CASE WHEN NOT isnan(delay_hours) THEN delay_hours END AS delay_hours) FROM (" + CURRENT_JOBS_SQL + ")"
+)
+
+
 def job_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job ids exported more than once with differing values."""
     return rec.job_id_conflicts(read_job_records(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import derive, delays, kpis, machines
+from shopfloor.operators import derive, delays, kpis, lateness, machines
 from shopfloor.operators import records as rec
 from shopfloor.plans.records import CURRENT_JOBS_SQL
 from shopfloor.plans.sqltext import JOBS, rounded_ratio
@@ -156,6 +156,34 @@ MACHINE_OVERLAP_INTERVALS_SQL = (
 )
 
 
+def machine_busy_hours_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed and planned busy hours per machine and day, time under several runs counted once."""
+    return machines.machine_busy_hours_by_day(rec.current_jobs(read_job_records(spark, data_dir)))
+
+
+# Covered time is counted at every start or end of a run: the time since the point before it, if any run was open.
+MACHINE_BUSY_HOURS_BY_DAY_SQL = (
+    "WITH c AS (" + CURRENT_JOBS_SQL + "), r AS (SELECT machine_id, true AS observed, actual_start AS s, actual_end AS e FROM c "
+    "UNION ALL SELECT machine_id, false, scheduled_start, scheduled_end FROM c), "
+    "d AS (SELECT machine_id, observed, unnest(range(date_trunc('day', s)::TIMESTAMP, e, INTERVAL 1 DAY)) AS day, s, e FROM r "
+    "WHERE machine_id IS NOT NULL AND e > s), "
+    "p AS (SELECT machine_id, observed, day, greatest(s, day) AS ts, 1 AS step FROM d "
+    "UNION ALL SELECT machine_id, observed, day, least(e, day + INTERVAL 1 DAY), -1 FROM d), "
+    "q AS (SELECT machine_id, observed, day, ts, sum(step) AS step FROM p GROUP BY ALL), "
+    "o AS (SELECT *, sum(step) OVER w AS open, lead(ts) OVER w AS next FROM q "
+    "WINDOW w AS (PARTITION BY machine_id, observed, day ORDER BY ts)) "
+    "SELECT machine_id, CAST(day AS DATE) AS day, "
+    "coalesce(sum(epoch_us(next) - epoch_us(ts)) FILTER (WHERE observed AND open > 0), 0) / 3.6e9 AS busy_hrs, "
+    "coalesce(sum(epoch_us(next) - epoch_us(ts)) FILTER (WHERE NOT observed AND open > 0), 0) / 3.6e9 AS planned_busy_hrs "
+    "FROM o GROUP BY 1, 2"
+)
+
+
+def late_job_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each upcoming job ends late, from what is known when it is planned."""
+    return lateness.late_job_risk(rec.current_jobs(read_job_records(spark, data_dir)))
+
+
 def rolling_on_time_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing four-week on-time rate per department, week by week of planned start."""
     return kpis.rolling_on_time_by_department(read_job_records(spark, data_dir))

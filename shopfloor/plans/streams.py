@@ -27,7 +27,7 @@ def streaming_adherence_by_department(spark: SparkSession, data_dir: str) -> Dat
 
 STREAMING_ADHERENCE_BY_DEPARTMENT_SQL = (
     "WITH c AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY exported_at DESC, "
-    "source_file DESC) AS rn FROM job_records WHERE job_id IS NOT NULL AND exported_at IS NOT NULL) WHERE rn = 1) "
+    "source_file DESC NULLS LAST, department DESC NULLS LAST, coalesce(actual_end <= scheduled_end, false) DESC) AS rn FROM job_records WHERE job_id IS NOT NULL AND exported_at IS NOT NULL) WHERE rn = 1) "
     "SELECT department, count(*) AS job_count, count_if(coalesce(actual_end <= scheduled_end, false)) AS on_time_jobs, "
     "count_if(coalesce(actual_end <= scheduled_end, false)) * 1e2 / count(*) AS on_time_pct FROM c "
     "WHERE department IS NOT NULL GROUP BY department"

@@ -1,12 +1,15 @@
-"""Capacity, crew and lead-time queries, and the two utilization matrices."""
+"""Capacity, crew, lead-time and machine effectiveness queries, and the two utilization matrices."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import kpis, matrices
+from shopfloor.operators import kpis, machines, matrices
+from shopfloor.operators import records as rec
+from shopfloor.plans.records import CURRENT_JOBS_SQL
 from shopfloor.plans.sqltext import JOBS, rounded_ratio
 from shopfloor.sources import read_job_records
+from shopfloor.sources.tables import read_job_inspections, read_job_stops
 
 
 def capacity_overall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,3 +143,36 @@ LEAD_TIME_PERCENTILES_BY_DEPARTMENT_SQL = JOBS + (
 def approx_lead_time_percentiles_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based median and P95 lead time per department, for very large tables."""
     return kpis.approx_lead_time_percentiles_by(read_job_records(spark, data_dir), "department")
+
+
+def machine_oee_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overall equipment effectiveness per machine and month, to see which kind of loss holds a machine back."""
+    current = rec.current_jobs(read_job_records(spark, data_dir))
+    return machines.machine_oee(current, read_job_stops(spark, data_dir), read_job_inspections(spark, data_dir))
+
+
+# Stopped time is counted at every start or end of a stop: the time up to the next such point, if any stop was open.
+MACHINE_OEE_REPORT_SQL = (
+    "WITH j AS (SELECT *, CASE WHEN actual_end > actual_start THEN epoch_us(actual_end) - epoch_us(actual_start) END AS run "
+    "FROM (" + CURRENT_JOBS_SQL + ") WHERE machine_id IS NOT NULL AND scheduled_start IS NOT NULL), "
+    "s AS (SELECT job_id, coalesce(planned, false) AS planned, greatest(stop_start, actual_start) AS a, least(stop_end, actual_end) AS b "
+    "FROM job_stops JOIN j USING (job_id) WHERE run IS NOT NULL AND stop_end > stop_start), "
+    "p AS (SELECT job_id, a AS ts, 1 AS step, planned::INT AS planned_step FROM s WHERE b > a "
+    "UNION ALL SELECT job_id, b, -1, -planned::INT FROM s WHERE b > a), "
+    "q AS (SELECT job_id, ts, sum(step) AS step, sum(planned_step) AS planned_step FROM p GROUP BY ALL), "
+    "o AS (SELECT job_id, sum(step) OVER w AS open, sum(planned_step) OVER w AS planned_open, "
+    "epoch_us(lead(ts) OVER w) - epoch_us(ts) AS us FROM q WINDOW w AS (PARTITION BY job_id ORDER BY ts)), "
+    "t AS (SELECT job_id, coalesce(sum(us) FILTER (WHERE open > 0), 0) AS stopped, "
+    "coalesce(sum(us) FILTER (WHERE planned_open > 0), 0) AS planned_stopped FROM o GROUP BY 1), "
+    "i AS (SELECT job_id, sum(good_qty) AS good, sum(scrap_qty) AS scrap FROM (SELECT DISTINCT * FROM job_inspections "
+    "WHERE good_qty IS NOT NULL AND scrap_qty IS NOT NULL) GROUP BY 1), "
+    "m AS (SELECT machine_id, strftime(scheduled_start, '%Y-%m') AS month, count(*) AS job_count, "
+    "coalesce(sum(run - coalesce(planned_stopped, 0)), 0) / 3.6e9 AS planned_hrs, "
+    "coalesce(sum(run - coalesce(stopped, 0)), 0) / 3.6e9 AS run_hrs, "
+    "CAST(coalesce(sum(good), 0) AS BIGINT) AS good_qty, CAST(coalesce(sum(scrap), 0) AS BIGINT) AS scrap_qty, "
+    "avg(round_even(actual_qty * 1e2 / nullif(machine_capacity, 0), 2)) / 1e2 AS used "
+    "FROM j LEFT JOIN t USING (job_id) LEFT JOIN i USING (job_id) GROUP BY 1, 2), "
+    "f AS (SELECT *, run_hrs / nullif(planned_hrs, 0) AS availability, good_qty / nullif(good_qty + scrap_qty, 0) AS quality FROM m) "
+    "SELECT * EXCLUDE (used, availability, quality), availability, used / nullif(availability, 0) AS performance, quality, "
+    "availability * (used / nullif(availability, 0)) * quality AS oee FROM f"
+)

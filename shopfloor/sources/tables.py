@@ -1,4 +1,4 @@
-"""Readers for the three stored job tables.
+"""Readers for the stored job tables.
 
 Each table is a Parquet dataset named after it inside a data folder. Reading is
 lazy: Catalyst prunes the columns a query never touches and pushes its filters
@@ -29,6 +29,16 @@ def read_job_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "job_export_lines"))
 
 
+def read_job_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times at which a machine stood still during a job."""
+    return spark.read.parquet(table_path(data_dir, "job_stops"))
+
+
+def read_job_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good and scrapped units per inspected lot; a lot may be sent twice."""
+    return spark.read.parquet(table_path(data_dir, "job_inspections"))
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table of ``data_dir`` as a streaming source of its Parquet files.
 

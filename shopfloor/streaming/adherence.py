@@ -1,109 +1,50 @@
 """Per-department on-time counts of current jobs, kept up to date from a stream.
 
 A job's current row is its latest export (greatest exported_at, then
-source_file). When a newer export of a job arrives, the job's old
-contribution must be taken back: a stateful operator keyed by job id keeps
-each job's current (export key, department, on-time) and emits a retraction
-of the old contribution and an insertion of the new one. The per-department
-sums of these signed changes are added to the previous counts after each
-micro-batch, giving a new version of the small counts table.
-
-The stream's checkpoint holds offsets and the per-job state, so a restart
-continues from the last committed micro-batch without double counting; a
-replayed micro-batch writes a new attempt of its counts version.
+source_file; among exports tied on both, the greatest department and outcome).
+The stream keeps it for each job in its state store, as a plain maximum. After each micro-batch the rows of all jobs are summed
+by department into a new version of the small counts table, so a job whose
+newest export changes its department or outcome leaves no trace of the old.
+
+Each micro-batch scans the state once, spread over all partitions, so choose
+a trigger interval that suits the number of jobs. The checkpoint holds
+offsets and state: a restart continues from the last committed micro-batch,
+and a replayed one writes a new attempt of its counts version.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shopfloor.functions.measures import micros_between, on_time
+from shopfloor.functions.measures import on_time
 from shopfloor.storage import ChangeLog
 
 
-DELTA_SCHEMA = "department string, on_time boolean, delta long"
-STATE_SCHEMA = "exported_us long, source_file string, department string, on_time boolean"
-
-
-def _newest(pdf: pd.DataFrame) -> tuple:
-    """(exported_us, source_file, department, on_time) of the row with the greatest export key."""
-    us = pdf["exported_us"].to_numpy()
-    top = us.max()
-    idx = np.flatnonzero(us == top)
-    if len(idx) > 1:
-        files = pdf["source_file"].to_numpy()[idx]
-        idx = idx[[max(range(len(idx)), key=lambda i: files[i] or "")]]
-    i = idx[0]
-    return int(top), pdf["source_file"].iat[i], pdf["department"].iat[i], bool(pdf["on_time"].iat[i])
-
-
-def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Signed contributions for one job: retract its old current row, add the new one."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        cand = _newest(pdf)
-        if best is None or (cand[0], cand[1] or "") > (best[0], best[1] or ""):
-            best = cand
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and (best[0], best[1] or "") <= (old[0], old[1] or ""):
-        return
-    state.update(best)
-    if old is None:
-        yield pd.DataFrame({"department": [best[2]], "on_time": [best[3]], "delta": [1]})
-    else:
-        yield pd.DataFrame({"department": [old[2], best[2]], "on_time": [bool(old[3]), best[3]], "delta": [-1, 1]})
-
-
 def start_adherence_stream(records: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True):
     """Start the stream of ``records`` (a streaming DataFrame) updating counts in ``table_dir``."""
-    spark = records.sparkSession
-    log = ChangeLog(spark, table_dir)
-    rows = records.where(F.col("job_id").isNotNull() & F.col("exported_at").isNotNull()).select(
-        "job_id",
-        micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), "exported_at").alias("exported_us"),
-        "source_file",
-        "department",
-        on_time().alias("on_time"),
-    )
-    deltas = rows.groupBy("job_id").applyInPandasWithState(
-        _changes, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    log = ChangeLog(records.sparkSession, table_dir)
+    newest = (
+        records.where(F.col("job_id").isNotNull() & F.col("exported_at").isNotNull())
+        .groupBy("job_id")
+        .agg(F.max(F.struct("exported_at", "source_file", "department", on_time().alias("on_time"))).alias("job"))
     )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        change = batch.where(F.col("department").isNotNull()).groupBy("department").agg(
-            F.sum("delta").alias("d_jobs"), F.sum(F.when(F.col("on_time"), F.col("delta")).otherwise(0)).alias("d_on")
-        )
-        prev = latest_counts(spark, table_dir, batch_id)
-        if prev is None:
-            prev = spark.createDataFrame([], "department string, job_count long, on_time_jobs long")
-        merged = prev.join(change, "department", "full_outer").select(
-            "department",
-            (F.coalesce("job_count", F.lit(0)) + F.coalesce("d_jobs", F.lit(0))).cast("long").alias("job_count"),
-            (F.coalesce("on_time_jobs", F.lit(0)) + F.coalesce("d_on", F.lit(0))).cast("long").alias("on_time_jobs"),
+    def count(jobs: DataFrame, batch_id: int) -> None:
+        counts = jobs.where(F.col("job.department").isNotNull()).groupBy("job.department").agg(
+            F.count(F.lit(1)).alias("job_count"), F.count_if("job.on_time").alias("on_time_jobs")
         )
-        log.append(merged.coalesce(1), f"b{batch_id:012d}")
+        log.append(counts.coalesce(1), f"b{batch_id:012d}")
 
-    writer = deltas.writeStream.outputMode("append").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = newest.writeStream.outputMode("complete").foreachBatch(count).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def latest_counts(spark: SparkSession, table_dir: str, before_batch: int | None = None) -> DataFrame | None:
-    """The counts version of the newest committed micro-batch (before ``before_batch`` if given)."""
+def latest_counts(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The counts version of the newest committed micro-batch."""
     log = ChangeLog(spark, table_dir)
     done = log.committed()
-    if before_batch is not None:
-        done = {b: a for b, a in done.items() if b < f"b{before_batch:012d}"}
     if not done:
         return None
     b = max(done)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.functions.measures import clean, micros_between
+from shopfloor.functions.measures import clean, hours_between, micros_between
 from shopfloor.storage import ChangeLog
 
 WINDOW_COLUMNS = ["window_start", "window_end", "finished_events", "actual_qty", "avg_efficiency"]
@@ -94,3 +94,24 @@ def start_hourly_completions_stream(events: DataFrame, table_dir: str, checkpoin
 def closed_windows(spark: SparkSession, table_dir: str) -> DataFrame | None:
     df = ChangeLog(spark, table_dir).read()
     return None if df is None else df.select(*WINDOW_COLUMNS)
+
+
+def complete_windows(closed: DataFrame | None, events: DataFrame, max_delay_hours: float = 6.0) -> DataFrame:
+    """The windows of ``closed`` that hold all their events, and the others computed from the feed.
+
+    A watermark lets go of events that arrive after their window closed. Such
+    windows show by their count, which needs only three columns of the feed.
+    """
+    if closed is None:
+        return hourly_completions(events, max_delay_hours)
+    hours = F.floor(hours_between(_epoch(), F.col("event_time"))).cast("int")
+    window_start = F.timestamp_add("HOUR", hours, _epoch())
+    counts = (
+        kept_finishes(events, max_delay_hours)
+        .groupBy(window_start.alias("window_start"))
+        .agg(F.count_distinct("event_id").alias("finished_events"))
+    )
+    whole = closed.join(counts, ["window_start", "finished_events"], "left_semi").select(WINDOW_COLUMNS)
+    missing = counts.join(closed, ["window_start", "finished_events"], "left_anti").select("window_start")
+    rest = events.withColumn("window_start", window_start).join(missing, "window_start", "left_semi")
+    return whole.unionByName(hourly_completions(rest, max_delay_hours))

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["job_records", "job_events", "job_export_lines"]
+TABLES = ["job_records", "job_events", "job_export_lines", "job_stops", "job_inspections"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
