@@ -49,29 +49,34 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 def branch_messages(messages: DataFrame, branches: int) -> DataFrame:
     """(tree, leaf, id, place) of every message on the ``branches`` best paths of each tree; places count up from the root."""
     known = messages.select("tree", F.col("id").alias("parent"), F.lit(True).alias("known"))
-    level = saved(
+    start = saved(
         messages.join(known, ["tree", "parent"], "left").select(
             "tree", "id", F.when(F.col("known"), F.col("parent")).alias("up"), F.lit(1).cast("long").alias("n"), F.coalesce("score", F.lit(0.0)).alias("total")
         ),
         "level",
     )
-    most = level.count()
-    levels = [level]
-    while not level.where("up is not null").isEmpty() and 1 << len(levels) - 1 <= most:
-        above = level.select("tree", F.col("id").alias("up"), F.col("up").alias("far"), F.col("n").alias("more"), F.col("total").alias("rest"))
-        level = level.join(above, ["tree", "up"], "left").select(
-            "tree", "id", F.col("far").alias("up"), (F.col("n") + F.coalesce("more", F.lit(0))).alias("n"), (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total")
+    most = start.count()
+    # Only messages that don't see their root yet take part in the next join.
+    rooted, climbing = start.where("up is null"), start.where("up is not null")
+    levels = [climbing]
+    while not climbing.isEmpty() and 1 << len(levels) - 1 <= most:
+        above = rooted.unionByName(climbing).select(
+            "tree", F.col("id").alias("up"), F.col("up").alias("far"), F.col("n").alias("more"), F.col("total").alias("rest")
+        )
+        level = climbing.join(above, ["tree", "up"]).select(
+            "tree", "id", F.col("far").alias("up"), (F.col("n") + F.col("more")).alias("n"), (F.col("total") + F.col("rest")).alias("total")
         )
         level = saved(level, "level")
-        levels.append(level)
+        rooted, climbing = rooted.unionByName(level.where("up is null")), level.where("up is not null")
+        levels.append(climbing)
 
-    parents = levels[0].where("up is not null").select("tree", F.col("up").alias("id")).distinct()
+    parents = levels[0].select("tree", F.col("up").alias("id")).distinct()
     order = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("n")), "id")
-    leaves = level.where("up is null").join(parents, ["tree", "id"], "left_anti").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= branches)
-    path = leaves.select("tree", F.col("id").alias("leaf"), "id", F.col("n").alias("place"))
+    leaves = rooted.join(parents, ["tree", "id"], "left_anti").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= branches)
+    path = saved(leaves.select("tree", F.col("id").alias("leaf"), "id", F.col("n").alias("place")), "path")
     for k in reversed(range(len(levels) - 1)):
-        up = path.join(levels[k].where("up is not null").select("tree", "id", "up"), ["tree", "id"])
-        path = saved(path.unionByName(up.select("tree", "leaf", F.col("up").alias("id"), (F.col("place") - (1 << k)).alias("place"))), "path")
+        up = path.join(levels[k].select("tree", "id", "up"), ["tree", "id"])
+        path = path.unionByName(saved(up.select("tree", "leaf", F.col("up").alias("id"), (F.col("place") - (1 << k)).alias("place")), "path"))
     return path
 
 

@@ -250,3 +250,13 @@ def test_pipeline_keeps_clean_documents(spark, docs, rows, fresh_dir):
     ids = {r["doc_id"] for r in kept.collect()}
     assert 3 not in ids and set(range(40)) - {3} <= ids and not ids & set(range(64, 69))
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, folder).select("doc_id").collect()} <= ids
+
+
+def test_long_and_short_reply_trees(spark):
+    """Made-up threads of 1 to 70 messages, and two messages that answer each other."""
+    lengths = {f"t{n}": n for n in (1, 2, 3, 8, 9, 70)}
+    rows = [(tree, i, i - 1 if i else None, "assistant", f"{tree} {i}", None) for tree, n in lengths.items() for i in range(n)]
+    circle = [("circle", 1, 2, "user", "a", 1.0), ("circle", 2, 1, "user", "b", 1.0)]
+    messages = spark.createDataFrame(rows + circle, "tree string, id long, parent long, role string, text string, score double")
+    got = {r["tree"]: [text for _, text in read_turns(r["formatted"])] for r in format_reply_trees(messages).collect()}
+    assert got == {tree: [f"{tree} {i}" for i in range(n)] for tree, n in lengths.items()}
