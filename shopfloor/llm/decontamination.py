@@ -154,8 +154,7 @@ def _matches(part: list[tuple[int, np.ndarray, np.ndarray]], passages: Passages)
                 found, end = align(passage, window, low - edits - zone, low + 2 * edits + 2 - zone)
                 if found > edits:
                     continue
-                back, reached = align(passage[::-1], window[:end][::-1], 0, edits)
-                length = reached if back == found else length
+                length = align(passage[::-1], window[:end][::-1], -edits, edits)[1]
             start, end = begin + zone + max(end - length, 0), begin + zone + end
             half = max(len(passage) // 2, 1)
             near = [(owner, start // half + d) for d in (0, -1, 1)]
@@ -163,9 +162,9 @@ def _matches(part: list[tuple[int, np.ndarray, np.ndarray]], passages: Passages)
             best[key] = min(best.get(key, (found, start, end)), (found, start, end))
     out = []
     for (owner, _), (found, start, end) in best.items():
-        at = int(np.searchsorted(starts, start, side="right")) - 1
+        at = int(np.searchsorted(starts, (start + end) // 2, side="right")) - 1  # the ends may lie in a gap
         i, own, place = part[at]
-        first, last = start - starts[at], min(end - starts[at], len(own)) - 1
+        first, last = max(start - starts[at], 0), min(end - starts[at], len(own)) - 1
         out.append((i, passages.ids[owner], int(place[first]), int(place[last]) + 1, found))
     return sorted(out)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shopfloor.llm.decontamination import find_passages
+from shopfloor.llm.decontamination import Passages, find_passages, matches
 from shopfloor.llm.grouping import components, in_blocks
 from shopfloor.llm.language import Lattice, fit_languages, identify_languages
 from shopfloor.llm.mixing import mix_sources
@@ -138,6 +138,19 @@ def test_passages_with_edits(spark, docs):
     assert more.where("doc_id = 900").first()["text"][exact["start"] : exact["end"]] == item and exact["edits"] == 0
 
 
+def test_edited_passages_at_the_ends_of_texts():
+    """Made-up texts that are nothing but a passage with letters missing or changed, one after another."""
+    item = _text(random.Random(4), 30)
+    word = len(item.split()[0]) + 1
+    edited = [item[word:], item[:-1] + "x", "x" + item[1:], item[:-word], item[3:-1] + "x", item[:60] + item[60 + word :], item]
+    texts = [x for text in edited for x in (text, "something else", None)]
+    got = list(matches(texts, Passages([(1, item)], 0.08)))
+    assert [x[:2] for x in got] == [(3 * k, 1) for k in range(len(edited))]
+    for i, _, start, end, edits in got:
+        assert 0 <= start <= 1 and len(texts[i]) - 1 <= end <= len(texts[i]) and edits <= word
+    assert got[-1][2:] == (0, len(item), 0)
+
+
 def test_piece_probabilities_sum_over_all_segmentations():
     pieces = [b" ", b" a", b"a", b"ab", b"b"]
     chance = np.array([[0.1], [0.2], [0.3], [0.15], [0.25]])
