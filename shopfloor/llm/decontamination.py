@@ -10,6 +10,7 @@ banded edit distance that confirms or refutes the match.
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,29 +26,35 @@ PASSAGE_CHARS = 8 << 20
 _FILTER_BITS = 22
 
 
+def _folded(code: int) -> int:
+    """The byte for a lower-case character: itself in Latin-1, one of 64 beyond, a space if it's no part of a word."""
+    letter = chr(code).isalnum() or unicodedata.category(chr(code))[0] == "M" and not 0xFE00 <= code < 0xFE10  # vowel signs and accents, not emoji styles
+    return (code if code < 256 else 192 + (code * 31 >> 3) % 64) if letter else 32
+
+
+#: No letters or digits come after these characters.
+_FOLDED = np.array([*map(_folded, range(0x3FFFF)), 32], np.uint8)
+
+
 def plain(text: str) -> tuple[np.ndarray, np.ndarray]:
     """One byte for each character that counts, in lower case, and its place in the text.
 
     Runs of characters other than letters and digits count as one space.
-    Characters beyond Latin-1 fold onto one byte each.
+    Letters beyond Latin-1 fold onto one byte each.
     """
     lower = text.lower()
     if len(lower) != len(text):
         lower = "".join(c.lower()[0] for c in text)
     try:
-        codes = np.frombuffer(lower.encode("latin-1"), np.uint8)
+        codes = _FOLDED[np.frombuffer(lower.encode("latin-1"), np.uint8)]
     except UnicodeEncodeError:
         wide = np.frombuffer(lower.encode("utf-32-le", "surrogatepass"), np.uint32)
-        codes = np.where(wide < 256, wide, 192 + (wide * 31 >> 3) % 64).astype(np.uint8)
-    codes = _LETTERS[codes]
+        codes = _FOLDED[np.minimum(wide, len(_FOLDED) - 1)]
     keep = (codes != 32) | np.concatenate([[True], codes[:-1] != 32])[: len(codes)]
     place = np.flatnonzero(keep)
     return codes[place], place
 
 
-_LETTERS = np.array([c if chr(c).isalnum() else 32 for c in range(256)], np.uint8)
-
-
 def grams(codes: np.ndarray) -> np.ndarray:
     """One number for every run of ``Q`` bytes, from the two runs of eight bytes that cover it."""
     if len(codes) < Q:

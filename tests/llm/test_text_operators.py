@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shopfloor.llm.decontamination import Passages, find_passages, matches
+from shopfloor.llm.decontamination import Passages, find_passages, matches, plain
 from shopfloor.llm.grouping import components, in_blocks
 from shopfloor.llm.language import Lattice, fit_languages, identify_languages
 from shopfloor.llm.mixing import mix_sources
@@ -151,6 +151,14 @@ def test_edited_passages_at_the_ends_of_texts():
     assert got[-1][2:] == (0, len(item), 0)
 
 
+def test_punctuation_of_any_alphabet_does_not_matter():
+    """A short made-up passage, copied with typographic and ideographic signs."""
+    item = 'kaban "lofil" - miger, nujum... reder sohat'
+    copies = ["kaban “lofil” — miger‚ nujum… reder sohat", "kaban 「lofil」 – miger、nujum。　reder sohat"]
+    assert [x[:2] + x[4:] for x in matches([f"well: ‘{x}’" for x in copies], Passages([(1, item)], 0.08))] == [(0, 1, 0), (1, 1, 0)]
+    assert plain("कि")[0].tolist() != plain("की")[0].tolist()  # vowel signs do
+
+
 def test_piece_probabilities_sum_over_all_segmentations():
     pieces = [b" ", b" a", b"a", b"ab", b"b"]
     chance = np.array([[0.1], [0.2], [0.3], [0.15], [0.25]])
