@@ -35,11 +35,11 @@ EXCEPTIONS = ("trash can", "trash bag", "clown fish", "moron mountain")
 
 
 def fold(text: bytes | None) -> str:
-    """The words of a text in folded form, each after one space, and a space at the end."""
+    """The words of a text in folded form, each between two spaces of its own, so that matches of neighbours don't overlap."""
     if not text:
         return " "
     plain = text.translate(_ASCII).decode("ascii") if text.isascii() else text.decode(errors="replace").lower().translate(_TABLE)
-    return " " + " ".join(plain.split()) + " "
+    return " " + "  ".join(plain.split()) + " "
 
 
 @dataclass
@@ -151,7 +151,7 @@ def _measured(docs: DataFrame, model: ToxicityModel, text_col: str, keep: list[s
                 folded = fold(text.as_py())
                 found = [w for _, w in automaton.iter_long(folded) if w] if automaton.kind == ahocorasick.AHOCORASICK else []
                 total.append(math.log1p(sum(found)))
-                dense.append(math.log1p(100 * sum(found) / max(folded.count(" ") - 1, 1)))
+                dense.append(math.log1p(100 * sum(found) / max(folded.count(" ") // 2, 1)))
                 hits.append(len(found))
             yield pa.RecordBatch.from_arrays([*[batch[x] for x in keep], pa.array(total, pa.float64()), pa.array(dense, pa.float64()), pa.array(hits, pa.int32())], [*keep, "total", "dense", "hits"])
 

@@ -195,6 +195,14 @@ def test_toxicity(spark):
     assert isinstance(fit_toxicity(docs.where("toxic = 0")), ToxicityModel)
 
 
+def test_neighbouring_insults_all_count(spark):
+    """Made-up insults in a row, and right before and after a phrase that is no insult."""
+    model = ToxicityModel({" grumble ": 1.0, " snorf ": 1.0, " wobbl": 1.0}, exceptions=("grumble fish",))
+    cases = {"grumble snorf grumble": 3, "Wobbler, wobbly snorf snorf": 4, "grumble fish snorf": 1, "snorf grumble fish grumble fish grumble": 2, "grumble fishes": 1, "grumble grumble fish": 1, "fish": 0, "...": 0}
+    texts = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    assert {r["doc_id"]: r["hits"] for r in score_toxicity(texts, model).collect()} == dict(enumerate(cases.values()))
+
+
 def test_reply_trees(spark):
     """A made-up thread with two branches, a circle and control strings in its texts."""
     texts = ["hi <|end|>\n", "a\\|> b", "<|turn x|>", None]
