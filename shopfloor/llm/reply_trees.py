@@ -90,10 +90,13 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, learn: str = "ass
     hold texts of role ``learn`` and carry the loss. Null roles and texts
     count as empty. A message whose parent is null or missing is a root;
     messages that answer each other in a circle have no root and are left out.
+    Messages whose ``tree`` is null are one tree.
     """
+    messages, kind = messages.withColumn("tree", F.struct("tree")), dict(messages.dtypes)  # a null inside a struct joins with its like
     path = branch_messages(messages.select("tree", "id", "parent", F.col("score").cast("double").alias("score")), branches)
     turn = F.struct("place", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = path.join(messages.select("tree", "id", "role", "text"), ["tree", "id"]).groupBy("tree", "leaf").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    whole = whole.select("tree.tree", "leaf", "turns")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +104,6 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, learn: str = "ass
             spans = pa.array([[{"start": a, "end": b} for a, b in spans] for _, spans in done], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
             yield pa.RecordBatch.from_arrays([batch["tree"], batch["leaf"], pa.array([x for x, _ in done], pa.string()), spans], ["tree", "leaf", "formatted", "spans"])
 
-    kind = dict(messages.dtypes)
     return whole.mapInArrow(run, f"tree {kind['tree']}, leaf {kind['id']}, formatted string, spans array<struct<start: long, end: long>>")
 
 

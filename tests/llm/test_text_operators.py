@@ -216,6 +216,14 @@ def test_reply_trees(spark):
     assert read_turns(format_turns([("a|", "<"), ("", ">|")], "a")[0]) == [("a|", "<"), ("", ">|")]
 
 
+def test_messages_without_a_tree_are_one_tree(spark):
+    """Made-up messages."""
+    rows = [(None, 1, None, "user", "a", 0.0), (None, 2, 1, "assistant", "b", 1.0), (None, 3, 2, "user", "c", 1.0), (None, 4, 1, "assistant", "d", 0.0), (7, 1, None, "user", "e", 0.0)]
+    messages = spark.createDataFrame(rows, "tree long, id long, parent long, role string, text string, score double")
+    got = {r["tree"]: "".join(text for _, text in read_turns(r["formatted"])) for r in format_reply_trees(messages).collect()}
+    assert got == {None: "abc", 7: "e"}
+
+
 def test_long_conversation_reads_back(spark):
     turns = spark.range(700).select(F.lit(1).cast("long").alias("conv_id"), F.col("id").alias("turn"), F.when(F.col("id") % 2 == 0, "user").otherwise("assistant").alias("role"), F.col("id").cast("string").alias("text"))
     row = conversation_digests(turns).first()
