@@ -84,19 +84,23 @@ class MonthlyKpiTable:
         """Process the exports not processed yet (up to ``exported_until``).
 
         An export is a file name and a time: rows exported later under the
-        name of an earlier file are new.
+        name of an earlier file are new. A missing name or time is a value of
+        its own and comes before all others; exports without a time wait for a
+        run without ``exported_until``.
         """
         export = ["source_file", "exported_at"]
+        named = [F.col(c).alias(f"_{c}") for c in export]
+        same = F.col("source_file").eqNullSafe(F.col("_source_file")) & F.col("exported_at").eqNullSafe(F.col("_exported_at"))
         files = records.select(*export).distinct()
         if exported_until is not None:
             files = files.where(F.col("exported_at") <= F.lit(exported_until))
         done = self.processed_files()
         if done is not None:
-            files = files.join(done.select(*export), export, "left_anti")
+            files = files.join(done.select(*named), same, "left_anti")
         if files.isEmpty():
             return None
         run_id = storage.new_version_name()
-        new = with_measures(records.join(files, export, "left_semi")).where(F.col("job_id").isNotNull())
+        new = with_measures(records.join(files.select(*named), same, "left_semi")).where(F.col("job_id").isNotNull())
         w = Window.partitionBy("job_id").orderBy(*latest_export_order())
         newest = new.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
         newest = newest.select(*[c for c in _ROW_COLUMNS if c != "deleted"], F.lit(False).alias("deleted"))
@@ -106,15 +110,14 @@ class MonthlyKpiTable:
             winners, tombs = newest, None
         else:
             p = prev.where(~F.col("deleted")).select(
-                "job_id", F.col("exported_at").alias("_pe"), F.col("source_file").alias("_ps"), F.col("month").alias("_pm")
+                "job_id", F.col("exported_at").alias("_pe"), F.col("source_file").alias("_ps"), F.col("month").alias("_pm"), F.lit(True).alias("_known")
             )
             j = newest.join(p, "job_id", "left")
-            newer = F.col("_pe").isNull() | (F.col("exported_at") > F.col("_pe")) | (
-                (F.col("exported_at") == F.col("_pe")) & (F.col("source_file") > F.col("_ps"))
-            )
+            before = F.struct(F.col("_pe").alias("exported_at"), F.col("_ps").alias("source_file"))
+            newer = F.col("_known").isNull() | (F.struct("exported_at", "source_file") > before)  # nulls in structs come first
             j = j.where(newer)
             winners = j.select(*_ROW_COLUMNS)
-            tombs = j.where(F.col("_pe").isNotNull() & ~F.col("_pm").eqNullSafe(F.col("month"))).select(
+            tombs = j.where(F.col("_known").isNotNull() & ~F.col("_pm").eqNullSafe(F.col("month"))).select(
                 "job_id", F.col("_pe").alias("exported_at"), F.col("_ps").alias("source_file"), F.col("_pm").alias("month"),
                 F.lit(True).alias("deleted"), F.lit(None).cast("boolean").alias("on_time"),
                 F.lit(None).cast("long").alias("capacity_util_cents"), F.lit(None).cast("long").alias("lead_time_us"),

@@ -1,13 +1,17 @@
 """Tables that grow between runs, empty and constant input, and difficult CSV fields."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.operators import distributions, efficiency, kpis
 from shopfloor.plans import exports, records
+from shopfloor.schema import RECORD_SCHEMA
 from shopfloor.sources import read_job_records
 from shopfloor.sources.csv_files import scan_jobs_csv
 from shopfloor.sources.csv_lines import parse_integer, split_fields, strip_carriage_return
+from shopfloor.streaming.incremental import MonthlyKpiTable
 
 
 def _copy(spark, data_root, folder, half=False):
@@ -36,6 +40,19 @@ def test_rows_exported_later_are_taken_in(spark, data_root, fresh_dir, query):
     assert sorted(map(tuple, got.select(key, count).collect()), key=str) == sorted(map(tuple, want.select(key, count).collect()), key=str)
 
 
+def test_exports_without_name_or_time_are_read_once(spark, fresh_dir):
+    def exported(*rows):
+        whole = [tuple({"job_id": job, "scheduled_start": datetime(2024, month, 5), "source_file": name, "exported_at": at}.get(c) for c in RECORD_SCHEMA.names) for job, month, name, at in rows]
+        return spark.createDataFrame(whole, RECORD_SCHEMA)
+
+    table, day = MonthlyKpiTable(spark, fresh_dir()), datetime(2024, 6, 1)
+    counts = lambda: {r["month"][-2:]: r["job_count"] for r in table.monthly().collect()}
+    first = exported(("J1", 1, "a.csv", None), ("J2", 2, None, day), ("J3", 2, None, None))
+    assert table.run(first) and counts() == {"01": 1, "02": 2}
+    assert table.run(first) is None
+    assert table.run(first.union(exported(("J1", 3, "b.csv", day), ("J2", 3, "b.csv", day)))) and counts() == {"02": 1, "03": 2}
+
+
 def test_constant_delay_gives_null_statistics(spark, data_root):
     jobs = read_job_records(spark, f"{data_root}/odd").withColumn("delay_hours", F.lit(2.0))
     fit = distributions.delay_efficiency_regression(jobs).first()
