@@ -12,26 +12,15 @@ from pyspark.sql import functions as F
 from shopfloor.llm.scratch import saved
 
 
-def in_blocks(rows: DataFrame, keys: list[str], member: str, blocks: Column) -> DataFrame:
-    """Deal each group's rows so that any two of them meet in some task of bounded size.
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Rows as ``id``, ``text`` and ``key``, which tells rows apart: the id or, where ids repeat, a hash of id and text.
 
-    ``blocks`` says into how many blocks a group is cut. A row belongs to one
-    block by the hash of ``member`` and goes to every pair of blocks with its
-    own in it; a group of one block stays whole. ``block_a`` and ``block_b``
-    join the group's key. Rows of one key come out together, in order of ``member``.
+    The key is null where the id is. Rows equal in both share a key.
     """
-    by = [*keys, "block_a", "block_b"]
-    return (
-        rows.withColumn("_blocks", F.greatest(blocks.cast("int"), F.lit(1)))
-        .withColumn("_own", F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int"))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-        .where("_blocks = 1 or _own != _other")
-        .withColumn("block_a", F.least("_own", "_other"))
-        .withColumn("block_b", F.greatest("_own", "_other"))
-        .drop("_blocks", "_own", "_other")
-        .repartition(*by)
-        .sortWithinPartitions(*by, member)
-    )
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    repeated = rows.where("id is not null").groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    key = F.col("id") if repeated.isEmpty() else F.when(F.col("id").isNotNull(), F.xxhash64("id", "text"))
+    return rows.withColumn("key", key)
 
 
 def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -57,21 +46,34 @@ def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Ta
         yield pa.concat_tables(held)
 
 
-def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Links that join ``n`` items exactly as all near pairs would, one fewer than items in each component.
+def spanning_links(part: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that join items exactly as all near pairs would, one fewer than parts in each component.
 
-    ``near(i, others)`` says which of ``others`` are near ``i``. An item is
-    compared only with those that no component has taken yet.
+    Items of equal ``part`` are connected beforehand. ``near(i, others)`` says
+    which of ``others`` are near ``i``. An item is compared only with those
+    that no component has taken yet.
     """
-    links, left = [], np.arange(n)
-    while len(left) > 1:
-        root, left = left[0], left[1:]
-        queue = [root]
+    order = np.argsort(part, kind="stable")
+    first = np.flatnonzero(np.r_[True, part[order][1:] != part[order][:-1]]) if len(part) else np.zeros(0, int)
+    members = np.split(order, first[1:])
+    place = np.empty(len(part), np.int64)
+    place[order] = np.repeat(np.arange(len(members)), [len(x) for x in members])
+    links, left, free = [], np.arange(len(part)), np.ones(len(members), bool)
+    for root in np.argsort([-len(x) for x in members], kind="stable").tolist() if len(part) else []:
+        if not free[root]:
+            continue
+        free[root] = False
+        left = left[free[place[left]]]
+        queue = members[root].tolist()
         while queue and len(left):
-            hit = near(queue.pop(), left)
-            found, left = left[hit], left[~hit]
-            links += [(int(root), int(x)) for x in found]
-            queue += found.tolist()
+            item = queue.pop()
+            found = left[near(item, left)]
+            if len(found):
+                parts, at = np.unique(place[found], return_index=True)
+                links += [(item, int(x)) for x in found[at]]
+                free[parts] = False
+                left = left[free[place[left]]]
+                queue += [x for p in parts for x in members[p].tolist()]
     return links
 
 
@@ -101,3 +103,37 @@ def components(links: DataFrame) -> DataFrame:
         turn += 1
     smallest = members.groupBy("group").agg(F.min("id").alias("component"))
     return members.join(smallest, "group").select("id", "component")
+
+
+def compared(rows: DataFrame, keys: list[str], sizes: DataFrame, compare: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+    """Components of ``rows`` (with an ``id``) under the links that ``compare`` finds among rows of equal ``keys``.
+
+    ``sizes`` has for each group its ``members`` and into how many ``blocks``
+    it is cut; rows of other groups are left out. ``compare`` gets the rows
+    dealt to tasks and the columns that name a task's group; rows whose
+    ``part`` is equal are known to be connected already. First each row meets
+    its own block and some sixty rows that go to every block of the group and
+    so join what the blocks have in common. Then only the rows outside the
+    group's largest component meet the other blocks. A large group of alike
+    rows thus costs about two copies of each, not one for every block.
+    """
+    cut = rows.join(sizes, keys)
+    pivot = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 30)) * F.col("members") < F.lit(60 << 30)
+    first = saved(compare(_dealt(cut.withColumn("part", F.col("id")), keys, pivot), [*keys, "block"]), "links")
+    found = components(first)
+    large = sizes.where("blocks > 1")
+    if large.isEmpty():
+        return found
+    apart = rows.join(large, keys).join(found.withColumnRenamed("component", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
+    counts = apart.groupBy(*keys, "part").agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.groupBy(*keys).agg(F.max(F.struct("n", "part"))["part"].alias("largest"))
+    second = compare(_dealt(apart.join(largest, keys), keys, F.col("part") != F.col("largest")), [*keys, "block"])
+    return components(first.unionByName(second))
+
+
+def _dealt(rows: DataFrame, keys: list[str], everywhere: Column) -> DataFrame:
+    """Rows in their own block of the group or, where ``everywhere`` holds, in all of its blocks; in order of ``id``."""
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    block = F.when(everywhere, F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))).otherwise(F.array(own))
+    by = [*keys, "block"]
+    return rows.withColumn("block", F.explode(block)).drop("blocks", "members", "largest").repartition(*by).sortWithinPartitions(*by, "id")

@@ -10,8 +10,8 @@
 3. The classes of a loose cluster are compared on their full shingle sets.
 
 Both comparisons return only the links needed to hold a component together.
-Groups too large for one task are cut into blocks, each pair of which meets in
-a task, so nothing is capped or skipped. Two texts at a similarity of 0.8 miss
+Groups too large for one task are cut into blocks, and what no block has
+connected meets the other blocks too, so nothing is capped or skipped. Two texts at a similarity of 0.8 miss
 each other in all bands with a chance below 0.02 %, at 0.85 below 0.00003 %;
 texts that are linked through others are found more surely still.
 """
@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.grouping import components, groups, in_blocks, spanning_links
+from shopfloor.llm.grouping import compared, groups, keyed_texts, spanning_links
 from shopfloor.llm.scratch import saved
+from shopfloor.llm.shingles import close_sets, link_batch, lower_texts, with_components
 from shopfloor.llm.words import mix, shingle_set, word_hashes
 
 REGISTERS, BAND = 384, 8
@@ -65,27 +66,22 @@ def similarity(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return ((others == one).mean(axis=1) - CHANCE) / (1 - CHANCE)
 
 
-def _texts(column: pa.ChunkedArray | pa.Array) -> list[bytes | None]:
-    """UTF-8 texts with A-Z in lower case."""
-    return [x and x.lower() for x in column.cast(pa.binary()).to_pylist()]
-
-
 def _sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, rows = [], [], []
-            for words in word_hashes(_texts(batch["text"])):
+            for words in word_hashes(lower_texts(batch["text"])):
                 found = shingle_set(words, shingle_words)
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 rows.append(sketch(found).tobytes() if len(found) else None)
             halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(rows, pa.binary())],
-                ["id", "n", "set_a", "set_b", "sketch"],
+                [batch["id"], batch["key"], pa.array(sizes, pa.int64()), pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(rows, pa.binary())],
+                ["id", "key", "n", "set_a", "set_b", "sketch"],
             )
 
-    return docs.mapInArrow(run, "id long, n long, set_a long, set_b long, sketch binary")
+    return docs.select("id", "key", "text").mapInArrow(run, "id long, key long, n long, set_a long, set_b long, sketch binary")
 
 
 def _bands(classes: DataFrame) -> DataFrame:
@@ -99,14 +95,9 @@ def _bands(classes: DataFrame) -> DataFrame:
     return classes.select("id", "sketch").mapInArrow(run, "band long, id long")
 
 
-def _links(ids: np.ndarray, links: list[tuple[int, int]]) -> pa.RecordBatch:
-    pairs = np.array(links, np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], ["a", "b"])
-
-
-def _close_sketches(members: DataFrame, least: float) -> DataFrame:
+def _close_sketches(members: DataFrame, keys: list[str], least: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups(batches, ["band", "block_a", "block_b"]):
+        for group in groups(batches, keys):
             sizes = group["n"].to_numpy()
             rows = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
 
@@ -115,28 +106,8 @@ def _close_sketches(members: DataFrame, least: float) -> DataFrame:
                 slack = 0.1 + 2 / small  # over five standard errors
                 return (small >= least * large) & (similarity(rows[i], rows[others]) >= least - slack)
 
-            if links := spanning_links(len(rows), near):
-                yield _links(group["id"].to_numpy(), links)
-
-    return members.mapInArrow(run, "a long, b long")
-
-
-def _close_sets(members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups(batches, ["cluster", "block_a", "block_b"]):
-            sets = [shingle_set(words, shingle_words) for words in word_hashes(_texts(group["text"]))]
-            sizes = np.array([len(x) for x in sets])
-            distinct, place = np.unique(np.concatenate(sets), return_inverse=True)
-            start = np.concatenate([[0], np.cumsum(sizes)])
-
-            def near(i: int, others: np.ndarray) -> np.ndarray:
-                own = np.zeros(len(distinct), np.int64)
-                own[place[start[i] : start[i + 1]]] = 1
-                common = np.add.reduceat(own[place], start[:-1])[others]
-                return 100 * common >= percent * (sizes[i] + sizes[others] - common)
-
-            if links := spanning_links(len(sets), near):
-                yield _links(group["id"].to_numpy(), links)
+            if links := spanning_links(group["part"].to_numpy(), near):
+                yield link_batch(group["id"].to_numpy(), links)
 
     return members.mapInArrow(run, "a long, b long")
 
@@ -148,31 +119,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component_id`` (smallest id reachable over links, its own included) and
     ``kept`` (whether it is that document). A-Z count as a-z. A text with fewer
     than ``shingle_words`` words is one shingle. Null, empty and blank texts
-    have no shingles and link with nothing. Ids are integers and should be
-    unique: rows that share one are all kept or all dropped. A row with a null
-    id links with nothing and is kept. Other columns don't matter.
+    have no shingles and link with nothing. Ids are integers; rows that share
+    one are documents of their own with an equal name. A row with a null id
+    links with nothing and is kept. Other columns don't matter.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = keyed_texts(docs, id_col, text_col)
     every = saved(_sketches(texts, shingle_words), "sketches")
-    linked = every.where("n > 0 and id is not null")
-    first = linked.groupBy("set_a", "set_b").agg(F.min("id").alias("id"))
-    classes = saved(linked.join(first, ["id", "set_a", "set_b"]).dropDuplicates(["id"]), "classes")
+    linked = every.where("n > 0 and key is not null")
+    first = linked.groupBy("set_a", "set_b").agg(F.min("key").alias("key"), F.min("id").alias("least"))
+    rows = linked.select("set_a", "set_b", "key", "n", "sketch").join(first, ["set_a", "set_b", "key"]).dropDuplicates(["key"])
+    classes = saved(rows.withColumnRenamed("key", "id"), "classes")
 
     bands = _bands(classes)
-    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    meeting = bands.join(shared, "band").join(classes.select("id", "n", "sketch"), "id")
-    loose = components(_close_sketches(in_blocks(meeting, ["band"], "id", F.ceil(F.col("members") / BLOCK_SKETCHES)), percent / 100))
-
-    clusters = loose.select("id", F.col("component").alias("cluster")).join(classes.select("id", "n"), "id")
-    sizes = clusters.groupBy("cluster").agg(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, 16 * F.sum("n") / BLOCK_BYTES).alias("parts"))
-    whole = clusters.select("id", "cluster").join(sizes, "cluster").join(texts, "id")
-    exact = components(_close_sets(in_blocks(whole, ["cluster"], "id", F.ceil("parts")), shingle_words, percent))
-
-    found = classes.select("set_a", "set_b", "id").join(exact, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
-    component = F.when(F.col("n") > 0, F.col("component"))
-    return (
-        every.drop("sketch")
-        .join(found, ["set_a", "set_b"], "left")
-        .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce(component, "id")).alias("component_id"))
-        .withColumn("kept", F.coalesce(F.col("component_id") == F.col(id_col), F.lit(True)))
-    )
+    shared = saved(bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1").withColumn("blocks", F.ceil(F.col("members") / BLOCK_SKETCHES)), "bands")
+    meeting = bands.join(shared.select("band"), "band").join(classes.select("id", "n", "sketch"), "id")
+    loose = compared(meeting, ["band"], shared, lambda rows, keys: _close_sketches(rows, keys, percent / 100))
+
+    clusters = saved(loose.select("id", F.col("component").alias("cluster")).join(classes.select("id", "n"), "id"), "clusters")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, 16 * F.sum("n") / BLOCK_BYTES))
+    sizes = saved(clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"), blocks.alias("blocks")), "sizes")
+    whole = clusters.select("id", "cluster").join(texts.select(F.col("key").alias("id"), "text"), "id")
+    exact = compared(whole, ["cluster"], sizes, lambda rows, keys: close_sets(rows, keys, shingle_words, percent))
+    return with_components(every.drop("sketch"), classes, exact, id_col).withColumn("kept", F.coalesce(F.col("component_id") == F.col(id_col), F.lit(True)))

@@ -18,6 +18,7 @@ from shopfloor.llm.neighbours import nearest_neighbours
 from shopfloor.llm.repeated_passages import remove_repeated_passages
 from shopfloor.llm.reply_trees import format_reply_trees, read_turns, threads, unescape
 from shopfloor.llm.sharding import shard_documents
+from shopfloor.llm.similarity_join import join_similar
 from shopfloor.llm.toxicity import fit_toxicity, score_toxicity
 from shopfloor.llm.urls import judge_urls
 
@@ -100,6 +101,11 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(table(spark, folder, "documents"), shingle_words=3, percent=85)
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by at least 80 % of their five-word shingles, none missed."""
+    return join_similar(table(spark, folder, "documents"))
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The URL rule and verdict for every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shopfloor.llm.decontamination import Passages, find_passages, matches, plain
-from shopfloor.llm.grouping import components, in_blocks
+from shopfloor.llm.grouping import components
 from shopfloor.llm.language import Lattice, fit_languages, identify_languages
 from shopfloor.llm.mixing import mix_sources
 from shopfloor.llm.near_duplicates import near_duplicates
@@ -74,14 +74,6 @@ def test_near_duplicates(docs, rows):
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in got.items()} == {i: (len(sets[i]), label[i], label[i] == i) for i in rows}
 
 
-def test_large_groups_meet_in_blocks(spark):
-    rows = spark.range(60).select(F.lit(1).alias("g"), "id")
-    met = defaultdict(set)
-    for r in in_blocks(rows, ["g"], "id", F.lit(4)).collect():
-        met[r["block_a"], r["block_b"]].add(r["id"])
-    assert all(any({i, j} <= x for x in met.values()) for i in range(60) for j in range(i))
-
-
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r["component"] for r in components(links).collect()} == {1}
