@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 from shopfloor.llm.scratch import saved
 
 
-def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Rows as ``id``, ``text`` and ``key``, which tells rows apart: the id or, where ids repeat, a hash of id and text.
+def row_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A number that tells rows apart: the id or, where ids repeat, a hash of id and text; null where the id is.
 
-    The key is null where the id is. Rows equal in both share a key.
+    Rows equal in both share a key.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    repeated = rows.where("id is not null").groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    key = F.col("id") if repeated.isEmpty() else F.when(F.col("id").isNotNull(), F.xxhash64("id", "text"))
-    return rows.withColumn("key", key)
+    id = F.col(id_col).cast("long")
+    repeated = docs.where(id.isNotNull()).groupBy(id.alias("id")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return id if repeated.isEmpty() else F.when(id.isNotNull(), F.xxhash64(id, F.col(text_col).cast("string")))
+
+
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Rows as ``id``, ``text`` and their ``key``."""
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), row_key(docs, id_col, text_col).alias("key"))
 
 
 def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

@@ -116,17 +116,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Components of documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
     Returns for each row of ``docs``: the id, ``n_shingles`` (size of its set),
-    ``component_id`` (smallest id reachable over links, its own included) and
-    ``kept`` (whether it is that document). A-Z count as a-z. A text with fewer
+    ``component_id`` (smallest id reachable over links, its own included),
+    ``kept`` (whether it is that document) and ``row_key``, which tells rows
+    that share an id apart (``grouping.row_key``). A-Z count as a-z. A text with fewer
     than ``shingle_words`` words is one shingle. Null, empty and blank texts
     have no shingles and link with nothing. Ids are integers; rows that share
-    one are documents of their own with an equal name. A row with a null id
-    links with nothing and is kept. Other columns don't matter.
+    one are documents of their own with an equal name, of which at most one
+    text is kept. A row with a null id links with nothing and is kept. Other
+    columns don't matter.
     """
     texts = keyed_texts(docs, id_col, text_col)
     every = saved(_sketches(texts, shingle_words), "sketches")
     linked = every.where("n > 0 and key is not null")
-    first = linked.groupBy("set_a", "set_b").agg(F.min("key").alias("key"), F.min("id").alias("least"))
+    first = linked.groupBy("set_a", "set_b").agg(F.min("key").alias("key"), F.min(F.struct("id", "key")).alias("first"))
     rows = linked.select("set_a", "set_b", "key", "n", "sketch").join(first, ["set_a", "set_b", "key"]).dropDuplicates(["key"])
     classes = saved(rows.withColumnRenamed("key", "id"), "classes")
 
@@ -140,4 +142,5 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sizes = saved(clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"), blocks.alias("blocks")), "sizes")
     whole = clusters.select("id", "cluster").join(texts.select(F.col("key").alias("id"), "text"), "id")
     exact = compared(whole, ["cluster"], sizes, lambda rows, keys: close_sets(rows, keys, shingle_words, percent))
-    return with_components(every.drop("sketch"), classes, exact, id_col).withColumn("kept", F.coalesce(F.col("component_id") == F.col(id_col), F.lit(True)))
+    kept = F.coalesce(F.col("first_key") == F.col("key"), F.lit(True))
+    return with_components(every.drop("sketch"), classes, exact).select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id", kept.alias("kept"), F.col("key").alias("row_key"))

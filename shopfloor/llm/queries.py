@@ -19,7 +19,7 @@ from shopfloor.llm.repeated_passages import remove_repeated_passages
 from shopfloor.llm.reply_trees import format_reply_trees, read_turns, threads, unescape
 from shopfloor.llm.sharding import shard_documents
 from shopfloor.llm.similarity_join import join_similar
-from shopfloor.llm.toxicity import fit_toxicity, score_toxicity
+from shopfloor.llm.toxicity import fit_toxicity, label_texts, score_toxicity
 from shopfloor.llm.urls import judge_urls
 
 #: Rank file of a byte-level vocabulary for many languages, in the folder that TOKENIZER_DIR names.
@@ -86,8 +86,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from labelled ones that aren't held out."""
     docs = table(spark, folder, "documents")
     held = held_out(F.col("doc_id"))
-    labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~held).select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(label_texts(docs, table(spark, folder, "labels").where(~held)))
     return score_toxicity(docs, model, keep={"held_out": held}).select("doc_id", "held_out", "score", "predicted", "hits")
 
 

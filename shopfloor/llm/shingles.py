@@ -58,16 +58,17 @@ def close_sets(members: DataFrame, keys: list[str], shingle_words: int, percent:
     return members.mapInArrow(run, "a long, b long")
 
 
-def with_components(rows: DataFrame, classes: DataFrame, linked: DataFrame, id_col: str) -> DataFrame:
-    """The smallest document id that each row reaches, as ``component_id``, beside its id and ``n_shingles``.
+def with_components(rows: DataFrame, classes: DataFrame, linked: DataFrame) -> DataFrame:
+    """``rows`` with the first document that each reaches: its id as ``component_id`` and its key as ``first_key``.
 
-    ``rows`` have an ``id``, the size ``n`` and the digest ``set_a``, ``set_b``
-    of their set. ``classes`` name each digest's class ``id`` and the ``least``
-    document id in it, ``linked`` the classes' components. A row without
-    shingles or with a null id reaches only itself.
+    ``rows`` have an ``id``, a ``key``, and the size ``n`` and digest
+    ``set_a``, ``set_b`` of their set. ``classes`` name each digest's class
+    ``id`` and its ``first`` document (id and key), ``linked`` the classes'
+    components. A row without shingles or with a null id reaches only itself.
     """
-    named = classes.select("set_a", "set_b", "id", "least").join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    least = named.groupBy("component").agg(F.min("least").alias("least"))
-    found = named.drop("least").join(least, "component").select("set_a", "set_b", "least")
-    component = F.when(F.col("id").isNotNull(), F.coalesce(F.when(F.col("n") > 0, F.col("least")), "id"))
-    return rows.join(found, ["set_a", "set_b"], "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"))
+    named = classes.select("set_a", "set_b", "id", "first").join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    first = named.groupBy("component").agg(F.min("first").alias("first"))
+    found = named.drop("first").join(first, "component").select("set_a", "set_b", "first")
+    own = F.struct("id", "key")
+    reached = F.when((F.col("n") > 0) & F.col("key").isNotNull(), F.coalesce("first", own)).otherwise(own)
+    return rows.join(found, ["set_a", "set_b"], "left").withColumn("first", reached).select("id", "key", "n", F.col("first.id").alias("component_id"), F.col("first.key").alias("first_key"))

@@ -137,7 +137,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = keyed_texts(docs, id_col, text_col)
     every = saved(_sets(texts, shingle_words), "sets")
     linked = every.where("n > 0 and key is not null")
-    classes = saved(linked.groupBy("set_a", "set_b").agg(F.min("key").alias("id"), F.min("id").alias("least"), F.first("n").alias("n"), F.first("counted").alias("counted")), "classes")
+    classes = saved(linked.groupBy("set_a", "set_b").agg(F.min("key").alias("id"), F.min(F.struct("id", "key")).alias("first"), F.first("n").alias("n"), F.first("counted").alias("counted")), "classes")
 
     prefixes = saved(_shared_prefixes(texts, classes.withColumnRenamed("id", "key"), shingle_words, percent), "prefixes")
     grouped = saved(prefixes.groupBy("n", "prefix").agg(F.min("key").alias("group"), F.count(F.lit(1)).alias("members")), "groups")
@@ -154,4 +154,4 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sizes = saved(members.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"), blocks.alias("blocks")).where("members > 1"), "sizes")
     whole = members.drop("n").join(texts.select(F.col("key").alias("id"), "text"), "id")
     exact = compared(whole, ["cluster"], sizes, lambda rows, keys: close_sets(rows, keys, shingle_words, percent, _common_prefix))
-    return with_components(every, classes, exact, id_col)
+    return with_components(every, classes, exact).select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")

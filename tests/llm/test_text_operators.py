@@ -19,7 +19,7 @@ from shopfloor.llm.queries import VOCABULARY, conversation_digests
 from shopfloor.llm.repeated_passages import remove_repeated_passages
 from shopfloor.llm.reply_trees import format_reply_trees, format_turns, read_turns
 from shopfloor.llm.sharding import shard_documents
-from shopfloor.llm.toxicity import ToxicityModel, fit_toxicity, fold, score_toxicity
+from shopfloor.llm.toxicity import ToxicityModel, find_entries, fit_toxicity, fold, label_texts, score_toxicity
 from shopfloor.llm.urls import judge_urls
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, size string"
@@ -180,7 +180,8 @@ def test_toxicity(spark):
     rng = random.Random(2)
     rows = [(i, _text(rng, 40) + (" grumblenose " if i % 4 == 0 else " ") + _text(rng, 5), int(i % 4 == 0)) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = fit_toxicity(docs, exceptions=("grumblenose fish",))
+    literal = spark.createDataFrame([(i, f"{_text(rng, 9)} grumblenose fish {_text(rng, 9)}", 0) for i in range(1000, 1060)], docs.schema)
+    model = fit_toxicity(docs.union(literal))
     probes = [(1, "kaban GRUMBL3NОSE! loder"), (2, "kaban loder"), (3, None), (4, ""), (5, "a grumblenose fish"), (6, "ungrumblenose")]
     got = {r["doc_id"]: r["predicted"] for r in score_toxicity(spark.createDataFrame(probes, "doc_id long, text string"), model).collect()}
     assert got == {1: 1, 2: 0, 3: 0, 4: 0, 5: 0, 6: 0} and fold(None) == " "
@@ -267,18 +268,34 @@ def test_empty_tables(spark, docs):
     assert [x.count() for x in results] == [0] * len(results)
 
 
-def test_pipeline_keeps_clean_documents(spark, docs, rows, fresh_dir):
+@pytest.fixture
+def corpus(spark, docs, rows, fresh_dir):
+    """A folder of tables whose documents have columns named like the stages' own, a repeated row and a repeated id."""
     folder = fresh_dir()
-    docs.write.parquet(f"{folder}/documents.parquet")
+    names = ["score", "hits", "total", "dense", "predicted", "kept", "n", "key", "copies", "target", "shard"]
+    repeated = docs.where("doc_id in (2, 4)").union(docs.where("doc_id = 5").withColumn("doc_id", F.lit(64).cast("long")))
+    docs.union(repeated).withColumns({x: F.lit("clash") for x in names}).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, rows[3]["text"])], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
-    kept = docs
+    return folder
+
+
+def test_pipeline_keeps_clean_documents(spark, corpus):
+    docs = kept = spark.read.parquet(f"{corpus}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:3]:
-        kept = stage(spark, kept, folder)
+        kept = stage(spark, kept, corpus)
         assert kept.columns == docs.columns
-    ids = {r["doc_id"] for r in kept.collect()}
-    assert 3 not in ids and set(range(40)) - {3} <= ids and not ids & set(range(64, 69))
-    assert {r["doc_id"] for r in corpus_pipeline.run(spark, folder).select("doc_id").collect()} <= ids
+    ids = [r["doc_id"] for r in kept.collect()]
+    assert 3 not in ids and set(range(40)) - {3} <= set(ids) and not set(ids) & set(range(64, 69))
+    assert len(ids) == len(set(ids))
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, corpus).select("doc_id").collect()} <= set(ids)
+
+
+def test_pipeline_of_an_empty_table(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, corpus)
+    assert docs.count() == 0
 
 
 def test_long_and_short_reply_trees(spark):
@@ -289,3 +306,18 @@ def test_long_and_short_reply_trees(spark):
     messages = spark.createDataFrame(rows + circle, "tree string, id long, parent long, role string, text string, score double")
     got = {r["tree"]: [text for _, text in read_turns(r["formatted"])] for r in format_reply_trees(messages).collect()}
     assert got == {tree: [f"{tree} {i}" for i in range(n)] for tree, n in lengths.items()}
+
+
+def test_entries_equal_a_search_word_by_word():
+    """Random made-up entries and exception phrases that overlap, begin alike and break off."""
+    rng = random.Random(6)
+    words = ["a", "ab", "abc", "b", "bc", "c"]
+    for _ in range(3000):
+        weights = {e: 1.0 + i for i, e in enumerate({rng.choice([f" {w} ", f" {w}"]) for w in rng.choices(words, k=3)})}
+        phrases = {" ".join(rng.choices(words, k=rng.choice([2, 2, 3]))) for _ in range(3)}
+        text = rng.choices(words, k=rng.randrange(12))
+        literal = {i + k for p in phrases for i in range(len(text)) if text[i : i + len(p.split())] == p.split() for k in range(len(p.split()))}
+        fits = [[(len(e), w) for e, w in weights.items() if f" {word} ".startswith(e)] for word in text]
+        want = [max(x)[1] for i, x in enumerate(fits) if x and i not in literal]
+        found = find_entries(ToxicityModel(weights, tuple(phrases)).automaton(), fold(" ".join(text).encode()))
+        assert [found[at][1] for at in sorted(found)] == want
