@@ -13,30 +13,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm.decontamination import find_passages
+from shopfloor.llm.grouping import row_key
 from shopfloor.llm.mixing import mix_sources
 from shopfloor.llm.near_duplicates import near_duplicates
 from shopfloor.llm.scratch import saved
 from shopfloor.llm.sharding import shard_documents
-from shopfloor.llm.toxicity import fit_toxicity, score_toxicity
+from shopfloor.llm.toxicity import fit_toxicity, label_texts, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labelled ones, doesn't reject."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    scored = score_toxicity(docs, model, keep={c: F.col(c) for c in docs.columns if c != "doc_id"})
-    return scored.where("predicted = 0").select(docs.columns)
+    model = fit_toxicity(label_texts(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+    names = {f"column_{i}": F.col(c) for i, c in enumerate(docs.columns)}
+    scored = score_toxicity(docs, model, keep=names).where("predicted = 0")
+    return scored.select(*[F.col(n).alias(c) for n, c in zip(names, docs.columns)])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, that with the smallest id; of a repeated row one."""
+    found = saved(near_duplicates(docs).select("row_key", "kept"), "duplicates")
+    keyed = docs.select(row_key(docs).alias("_key"), F.struct(*docs.columns).alias("_row"))
+    kept = keyed.join(found.where("not kept").select(F.col("row_key").alias("_key")).distinct(), "_key", "left_anti")
+    if not found.where("kept and row_key is not null").groupBy("row_key").count().where("count > 1").isEmpty():
+        kept = kept.where("_key is not null").dropDuplicates(["_key"]).union(kept.where("_key is null"))
+    return kept.select("_row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    found = find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = find_passages(texts, spark.read.parquet(f"{folder}/benchmark.parquet")).select(F.col("doc_id").alias("_text")).distinct()
+    rows = docs.select(F.xxhash64("text").alias("_text"), F.struct(*docs.columns).alias("_row"))
+    return rows.join(found, "_text", "left_anti").select("_row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
