@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 
 def regression_aggregates(y: Column, x: Column) -> list[Column]:
-    """Count, means and centred sums of squares of complete (y, x) pairs.
+    """Count, means, centred sums of squares and whether values vary, over complete (y, x) pairs.
 
     Spark's ``regr_*`` aggregates skip pairs with a null on either side and
-    combine partial results with a numerically stable update.
+    combine partial results with a numerically stable update. Merging still
+    rounds, so a constant column can get a sum of squares just above zero;
+    only its least and greatest value tell it from one that varies.
     """
+    both = x.isNotNull() & y.isNotNull()
+    varies = lambda c: F.min(F.when(both, c)) < F.max(F.when(both, c))
     return [
+        varies(x).alias("_x_varies"),
+        varies(y).alias("_y_varies"),
         F.regr_count(y, x).alias("_n"),
         F.regr_avgx(y, x).alias("_mx"),
         F.regr_avgy(y, x).alias("_my"),
@@ -49,7 +55,7 @@ def regression_statistics() -> list[Column]:
     the standard error and p-value also when there are fewer than three pairs.
     """
     n, mx, my = F.col("_n"), F.col("_mx"), F.col("_my")
-    sxx, syy, sxy = F.col("_sxx"), F.col("_syy"), F.col("_sxy")
+    sxx, syy, sxy = F.when(F.col("_x_varies"), F.col("_sxx")), F.when(F.col("_y_varies"), F.col("_syy")).otherwise(0.0), F.when(F.col("_y_varies"), F.col("_sxy")).otherwise(0.0)
     slope = F.when((n >= 2) & (sxx > 0), sxy / sxx)
     intercept = my - slope * mx
     raw_r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))

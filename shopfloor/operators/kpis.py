@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.measures import MICROS_PER_HOUR, round_ratio_half_even
 from shopfloor.operators.derive import with_measures
-from shopfloor.operators.percentiles import exact_percentiles
+from shopfloor.operators.percentiles import exact_percentiles, rank_brackets
+from shopfloor.storage import stored
 
 # ---- measures ---------------------------------------------------------------
 
@@ -79,10 +80,22 @@ def avg_lead_hrs_rounded(places: int = 2) -> Column:
     return round_ratio_half_even(_lead_sum(), F.count("lead_time_us") * MICROS_PER_HOUR, places)
 
 
+LEAD_QUANTILES = {"p50_lead_hrs": 0.5, "p95_lead_hrs": 0.95}
+
+
+def lead_brackets() -> Column:
+    """What ``with_lead_percentiles`` needs of each group, to be aggregated along with its other measures."""
+    return rank_brackets(F.col("lead_time_us"), LEAD_QUANTILES).alias("_brackets")
+
+
 def with_lead_percentiles(stats: DataFrame, measured: DataFrame, keys: list[str]) -> DataFrame:
-    """Add the exact median and P95 lead time of each group of ``measured`` to its row in ``stats``."""
-    quantiles = {"p50_lead_hrs": 0.5, "p95_lead_hrs": 0.95}
-    return stats.join(exact_percentiles(measured, keys, "lead_time_us", quantiles, float(MICROS_PER_HOUR)), keys, "left")
+    """Add the exact median and P95 lead time of each group of ``measured`` to its row in ``stats``.
+
+    ``stats`` is small and needed twice, so it is computed once and stored.
+    """
+    stats = stored(stats, "group-measures")
+    found = exact_percentiles(measured, keys, "lead_time_us", LEAD_QUANTILES, stats, float(MICROS_PER_HOUR))
+    return stats.drop("_brackets").join(found, keys, "left")
 
 
 def efficiency_stats() -> list[Column]:
@@ -103,6 +116,7 @@ def dashboard_measures() -> list[Column]:
         avg_lead_hrs().alias("avg_lead_hrs"),
         avg_resource_pct().alias("avg_resource_pct"),
         *efficiency_stats(),
+        lead_brackets(),
     ]
 
 
@@ -229,7 +243,7 @@ def resource_by(jobs: DataFrame, key: str, places: int = 1) -> DataFrame:
 
 def lead_time_summary(jobs: DataFrame) -> DataFrame:
     m = with_measures(jobs).withColumn("_table", F.lit(1))
-    mean = m.agg(avg_lead_hrs().alias("avg_lead_hrs")).withColumn("_table", F.lit(1))
+    mean = m.agg(avg_lead_hrs().alias("avg_lead_hrs"), lead_brackets()).withColumn("_table", F.lit(1))
     return with_lead_percentiles(mean, m, ["_table"]).drop("_table")
 
 
@@ -240,7 +254,7 @@ def lead_time_by(jobs: DataFrame, key: str, places: int = 2) -> DataFrame:
 def lead_time_percentiles_by(jobs: DataFrame, key: str) -> DataFrame:
     """Exact mean, median and P95 lead time per key, over jobs with a lead time."""
     m = with_measures(jobs).where(F.col("lead_time_us").isNotNull())
-    means = _grouped(m, [key], [F.count(F.lit(1)).alias("job_count"), avg_lead_hrs().alias("avg_lead_hrs")])
+    means = _grouped(m, [key], [F.count(F.lit(1)).alias("job_count"), avg_lead_hrs().alias("avg_lead_hrs"), lead_brackets()])
     return with_lead_percentiles(means, m, [key])
 
 

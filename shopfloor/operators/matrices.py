@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators.derive import with_measures
 from shopfloor.operators.kpis import avg_capacity_pct, avg_resource_pct
+from shopfloor.storage import stored
 
 
 def _both(a: str, b: str):
@@ -36,10 +37,12 @@ def resource_matrix_wide(jobs: DataFrame, shifts: list[str]) -> DataFrame:
 def _fill_grid(cells: DataFrame, row_key: str, col_key: str, value: str, fill) -> DataFrame:
     """Complete a long table to the full row-key x column-key grid, filling gaps.
 
+    The cells are read three times, so they are computed once and stored.
     ``col_key`` must have few distinct values (departments): they are gathered
     into one array, attached to every distinct row key and exploded. Keys are
     compared exactly, so text variants stay separate cells.
     """
+    cells = stored(cells, "cells")
     keys = cells.agg(F.collect_set(col_key).alias("_keys"))
     rows = cells.select(row_key).distinct()
     grid = _attach_row(rows, keys).select(row_key, F.explode("_keys").alias(col_key))
@@ -64,13 +67,16 @@ def _unique_names(values: list[str]) -> list[str]:
     return out
 
 
-def pivot_wide(cells: DataFrame, row_key: str, col_key: str, value: str, fill=None) -> DataFrame:
+def pivot_wide(cells: DataFrame, row_key: str, col_key: str, value: str, fill=None, most: int = 1000) -> DataFrame:
     """Wide view of a long table: one row per ``row_key``, one column per ``col_key`` value.
 
-    The column values are read from the (small) long table first, so the pivot
-    runs with an explicit value list.
+    The column values are read from the long table first, so the pivot runs
+    with an explicit value list. More of them than ``most`` are an error.
     """
-    values = sorted(r[0] for r in cells.select(col_key).distinct().collect())
+    cells = stored(cells, "cells")
+    values = sorted(r[0] for r in cells.select(col_key).distinct().limit(most + 1).collect())
+    if len(values) > most:
+        raise ValueError(f"{col_key} has more than {most} values, too many for columns")
     wide = cells.groupBy(row_key).pivot(col_key, values).agg(F.first(value))
     wide = wide.toDF(row_key, *_unique_names(values))
     return wide.na.fill(fill) if fill is not None else wide
@@ -121,6 +127,7 @@ def department_cause_counts_wide(jobs: DataFrame) -> DataFrame:
 
 def department_cause_share(counts: DataFrame) -> DataFrame:
     """Each cause's percentage of its department's delayed rows."""
+    counts = stored(counts, "cause-counts")
     totals = counts.groupBy("department").agg(F.sum("job_count").alias("_total"))
     return counts.join(totals, "department").select(
         "department",
@@ -137,6 +144,7 @@ def department_cause_stack(counts: DataFrame) -> DataFrame:
     """
     from shopfloor.operators.ordering import running_totals
 
+    counts = stored(counts, "cause-counts")
     totals = counts.groupBy("department").agg(F.sum("job_count").alias("_total"))
     out = running_totals(
         counts,

@@ -1,11 +1,11 @@
-"""Exact percentiles of whole-number columns in bounded memory.
+"""Exact percentiles of whole-number columns in bounded memory and two passes.
 
 Spark's ``percentile`` keeps one counter per distinct value of a group, which
-grows with the table where nearly all values differ. Here values are counted
-in buckets instead. The bucket that holds a wanted rank is known from running
-counts, and only its rows are counted again in finer buckets, until a bucket is
-a single value. Counts are combined before each shuffle, so a group with most
-of the rows is spread over all tasks.
+grows with the table where nearly all values differ. Here a first pass, shared
+with a group's other aggregates, finds for each wanted rank two values between
+which it lies. ``percentile_approx`` bounds its rank error, so the bracket is
+certain and narrow. A second pass counts the distinct values inside brackets
+and, as one number each, all that lies between them.
 """
 
 from __future__ import annotations
@@ -13,59 +13,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Bucket widths for microseconds: a minute, a millisecond, a single value.
-MICROSECOND_WIDTHS = (60_000_000, 1_000, 1)
+#: Ranks are known to a ten-thousandth of a group; brackets reach four times as far to either side.
+ACCURACY, REACH = 10_000, 4e-4
 
 
-def exact_percentiles(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    quantiles: dict[str, float],
-    unit: float = 1.0,
-    widths: tuple[int, ...] = MICROSECOND_WIDTHS,
-) -> DataFrame:
-    """One row per group with the named ``quantiles`` of ``value / unit``, interpolated at rank (n - 1) q.
-
-    ``value`` is a whole number; each of ``widths`` divides the one before it
-    and the last is 1. Rows with a null value or key are left out, and so are
-    groups without any other row.
-    """
-    rows = df.select(*keys, F.col(value).alias("_value")).dropna()
-    positions = {name: (F.col("_rows") - 1) * F.lit(q) for name, q in quantiles.items()}
-    ranks = F.array_distinct(F.array(*[f(p) for p in positions.values() for f in (F.floor, F.ceil)]))
-
-    found = _running(rows.withColumn("_bucket", _bucket(widths[0])), keys)
-    found = found.withColumn("_rows", F.sum("_count").over(Window.partitionBy(*keys))).withColumn("_rank", F.explode(ranks))
-    found = _holding(found.withColumn("_left", F.col("_rank")), keys)
-    for coarse, fine in zip(widths, widths[1:]):
-        inside = rows.withColumn("_bucket", _bucket(coarse)).join(found, [*keys, "_bucket"])
-        found = _holding(_running(inside.withColumn("_bucket", _bucket(fine)), [*keys, "_rows", "_rank", "_left"]), keys)
-
-    at = found.groupBy(*keys, "_rows").agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_bucket"))).alias("_at"))
-    return at.select(*keys, *[_interpolated(p, unit).alias(name) for name, p in positions.items()])
-
+def rank_brackets(value: Column, quantiles: dict[str, float]) -> Column:
+    """Aggregate: how many values there are, and the bracket of each quantile's ranks."""
+    ends = [x for q in sorted(quantiles.values()) for x in (max(q - REACH, 0.0), min(q + REACH, 1.0))]
+    return F.struct(F.count(value).alias("rows"), F.percentile_approx(value, ends, ACCURACY).alias("ends"), F.min(value).alias("least"), F.max(value).alias("most"))
 
-def _bucket(width: int) -> Column:
-    """Start of the value's bucket."""
-    return F.col("_value") - F.pmod(F.col("_value"), F.lit(width))
-
-
-def _running(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows per bucket, and rows up to its end."""
-    counts = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_count"))
-    return counts.withColumn("_upto", F.sum("_count").over(Window.partitionBy(*keys).orderBy("_bucket")))
-
-
-def _holding(buckets: DataFrame, keys: list[str]) -> DataFrame:
-    """The bucket that holds each wanted rank, with the rank inside it."""
-    before = F.col("_upto") - F.col("_count")
-    return buckets.where((before <= F.col("_left")) & (F.col("_left") < F.col("_upto"))).select(
-        *keys, "_rows", "_rank", (F.col("_left") - before).alias("_left"), "_bucket"
-    )
 
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float], brackets: DataFrame, unit: float = 1.0) -> DataFrame:
+    """One row per group with the named ``quantiles`` of ``value / unit``, interpolated at rank (n - 1) q.
 
-def _interpolated(position: Column, unit: float) -> Column:
-    low, high = F.floor(position), F.ceil(position)
-    below, above = F.col("_at")[low] / F.lit(unit), F.col("_at")[high] / F.lit(unit)
-    return F.when(below == above, below).otherwise((high - position) * below + (position - low) * above)
+    ``value`` is a whole number. ``brackets`` has a row for each group, with
+    ``_brackets`` from ``rank_brackets`` over the same rows. Rows with a null
+    value or key are left out, and so are groups without any other row.
+    """
+    found = F.col("_brackets")
+    count, ends = found["rows"], found["ends"]
+    pairs = [(ends[2 * i], ends[2 * i + 1]) for i in range(len(quantiles))]
+    # Small groups are counted whole; in others a bracket reaches at least three ranks beyond the wanted ones.
+    small = count <= ACCURACY
+    pairs = [
+        (F.when(small | F.lit(q <= REACH), found["least"]).otherwise(low), F.when(small | F.lit(q >= 1 - REACH), found["most"]).otherwise(high))
+        for q, (low, high) in zip(sorted(quantiles.values()), pairs)
+    ]
+    v = F.col("_value")
+    cell, exact = F.lit(None).cast("long"), F.lit(False)
+    for low, high in pairs:
+        inside = (v >= low) & (v <= high)
+        cell = F.when(inside, v).when(v > high, high).otherwise(cell)
+        exact = F.when(inside, True).when(v > high, False).otherwise(exact)
+
+    rows = df.select(*keys, F.col(value).alias("_value")).dropna().join(brackets.select(*keys, "_brackets"), keys)
+    cells = rows.select(*keys, count.alias("_rows"), cell.alias("_cell"), exact.alias("_exact")).groupBy(*keys, "_rows", "_cell", "_exact").agg(F.count(F.lit(1)).alias("_count"))
+    order = Window.partitionBy(*keys).orderBy(F.col("_cell").asc_nulls_first(), F.desc("_exact"))
+    running = cells.withColumn("_upto", F.sum("_count").over(order)).where("_exact")
+
+    def at(rank: Column) -> Column:
+        held = (F.col("_upto") - F.col("_count") <= rank) & (rank < F.col("_upto"))
+        return F.max(F.when(held, F.col("_cell"))) / F.lit(unit)
+
+    def interpolated(q: float) -> Column:
+        position = (F.col("_rows") - 1) * F.lit(q)
+        low, high = F.floor(position), F.ceil(position)
+        below, above = at(low), at(high)
+        return F.when(below == above, below).otherwise((high - position) * below + (position - low) * above)
+
+    return running.groupBy(*keys, "_rows").agg(*[interpolated(q).alias(name) for name, q in quantiles.items()]).drop("_rows")

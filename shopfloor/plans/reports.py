@@ -1,8 +1,8 @@
 """The four report views and the KPI report, each writing its tables alongside.
 
-Every report derives the per-job measures once: the measured jobs are written
-as a table in the shared folder (which also cuts the lineage), and all of the
-report's results read that table. Each result is then written as its own
+Every result reads the job table's own columns that it needs; measures are
+cheap projections, so no copy of the jobs is kept. Small tables that several
+results share are computed once and go with the session. Each result is then written as its own
 dataset under a new folder (``shopfloor.sources.sinks.write_report_tables``).
 """
 
@@ -26,19 +26,12 @@ def _tag(data_dir: str) -> str:
     return storage.input_tag(table_path(data_dir, "job_records"))
 
 
-def measured_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job rows with their measures, written once to the shared folder and read back."""
-    table = storage.location(spark, "measured_jobs", _tag(data_dir))
-    path = storage.publish(derive.with_measures(read_job_records(spark, data_dir)), table)
-    return spark.read.parquet(path)
-
-
 def _out(spark: SparkSession, report: str, data_dir: str) -> str:
     return storage.location(spark, "reports", report, _tag(data_dir))
 
 
-def _schedule_tables(jobs: DataFrame) -> dict[str, DataFrame]:
-    adherence = kpis.adherence_by(jobs, "department")
+def schedule_tables(jobs: DataFrame) -> dict[str, DataFrame]:
+    adherence = storage.stored(kpis.adherence_by(jobs, "department"), "adherence")
     return {
         "monthly_quantity": kpis.monthly_quantity(jobs),
         "duration_comparison": derive.duration_comparison(jobs),
@@ -50,7 +43,7 @@ def _schedule_tables(jobs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _resource_tables(jobs: DataFrame) -> dict[str, DataFrame]:
+def resource_tables(jobs: DataFrame) -> dict[str, DataFrame]:
     return {
         "resource_matrix": matrices.resource_matrix(jobs),
         "resource_matrix_wide": matrices.resource_matrix_wide(jobs, SHIFTS),
@@ -59,7 +52,7 @@ def _resource_tables(jobs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _efficiency_tables(jobs: DataFrame) -> dict[str, DataFrame]:
+def efficiency_tables(jobs: DataFrame) -> dict[str, DataFrame]:
     scores = derive.department_scores(jobs)
     return {
         "segments": efficiency.segment_report(jobs),
@@ -71,8 +64,8 @@ def _efficiency_tables(jobs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _delay_tables(jobs: DataFrame) -> dict[str, DataFrame]:
-    stats = delays.delay_cause_stats(jobs)
+def delay_tables(jobs: DataFrame) -> dict[str, DataFrame]:
+    stats = storage.stored(delays.delay_cause_stats(jobs), "cause-stats")
     counts = matrices.department_cause_counts(jobs)
     return {
         "delay_pareto": delays.delay_pareto(stats),
@@ -91,9 +84,9 @@ def _report(spark: SparkSession, data_dir: str, name: str, tables: dict[str, Dat
 
 def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI dashboard (overall, per department, per shift), with all report tables written."""
-    jobs = measured_jobs(spark, data_dir)
+    jobs = read_job_records(spark, data_dir)
     tables = {"kpi_dashboard": kpis.kpi_dashboard(jobs)}
-    for group, make in [("schedule", _schedule_tables), ("resource", _resource_tables), ("efficiency", _efficiency_tables), ("delay", _delay_tables)]:
+    for group, make in [("schedule", schedule_tables), ("resource", resource_tables), ("efficiency", efficiency_tables), ("delay", delay_tables)]:
         for k, v in make(jobs).items():
             tables[f"{group}__{k}"] = v
     return _report(spark, data_dir, "kpi_report", tables, "kpi_dashboard")
@@ -104,8 +97,8 @@ KPI_REPORT_SQL = KPI_DASHBOARD_SQL
 
 def schedule_vs_actual_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly planned and made units, with duration, adherence and delay-histogram tables written."""
-    jobs = measured_jobs(spark, data_dir)
-    return _report(spark, data_dir, "schedule_vs_actual", _schedule_tables(jobs), "monthly_quantity")
+    jobs = read_job_records(spark, data_dir)
+    return _report(spark, data_dir, "schedule_vs_actual", schedule_tables(jobs), "monthly_quantity")
 
 
 SCHEDULE_VS_ACTUAL_REPORT_SQL = MONTHLY_QUANTITY_SQL
@@ -113,8 +106,8 @@ SCHEDULE_VS_ACTUAL_REPORT_SQL = MONTHLY_QUANTITY_SQL
 
 def resource_allocation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crew utilization per department and shift, with the capacity matrix written (long and wide)."""
-    jobs = measured_jobs(spark, data_dir)
-    return _report(spark, data_dir, "resource_allocation", _resource_tables(jobs), "resource_matrix")
+    jobs = read_job_records(spark, data_dir)
+    return _report(spark, data_dir, "resource_allocation", resource_tables(jobs), "resource_matrix")
 
 
 RESOURCE_ALLOCATION_REPORT_SQL = RESOURCE_MATRIX_SQL
@@ -122,14 +115,14 @@ RESOURCE_ALLOCATION_REPORT_SQL = RESOURCE_MATRIX_SQL
 
 def efficiency_segmentation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band counts and shares, with density, box statistics and shift means written."""
-    jobs = measured_jobs(spark, data_dir)
-    return _report(spark, data_dir, "efficiency_segmentation", _efficiency_tables(jobs), "segments")
+    jobs = read_job_records(spark, data_dir)
+    return _report(spark, data_dir, "efficiency_segmentation", efficiency_tables(jobs), "segments")
 
 
 def delay_root_cause_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pareto of delay causes, with cause, department and regression tables written."""
-    jobs = measured_jobs(spark, data_dir)
-    return _report(spark, data_dir, "delay_root_cause", _delay_tables(jobs), "delay_pareto")
+    jobs = read_job_records(spark, data_dir)
+    return _report(spark, data_dir, "delay_root_cause", delay_tables(jobs), "delay_pareto")
 
 
 DELAY_ROOT_CAUSE_REPORT_SQL = DELAY_PARETO_SQL

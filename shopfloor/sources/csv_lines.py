@@ -8,13 +8,15 @@ runs in Python: a data line never leaves the JVM.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.schema import CSV_HEADER_NAMES, CSV_HEADER_TO_COLUMN, JOB_FIELDS, MISSING_TOKENS
 
-#: Stands for a separating comma while a line is split: the unit separator, which text exports don't hold.
-SEPARATOR = "\x1f"
+#: Stands for a separating comma while a line is split. Where text holds it or the escape sign, both are escaped.
+SEPARATOR, ESCAPE = "\x1f", "\x1e"
 
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
@@ -31,14 +33,17 @@ def split_fields(line: Column) -> Column:
     and only commas outside separate fields. The work is linear in the line's
     length. A quote that is never closed holds the rest of the line.
     """
-    parts = F.split(line, '"', -1)
+    swap = lambda text, pairs: reduce(lambda c, pair: F.replace(c, *map(F.lit, pair)), pairs, text)
+    escapes = [(ESCAPE, ESCAPE + "0"), (SEPARATOR, ESCAPE + "1")]
+    parts = F.split(swap(line, escapes), '"', -1)
     marked = F.transform(parts, lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", SEPARATOR)).otherwise(part))
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
         return F.when(quoted, F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
 
-    return F.transform(F.split(F.array_join(marked, '"'), SEPARATOR, -1), unquote)
+    restore = lambda field: swap(unquote(field), [(b, a) for a, b in reversed(escapes)])
+    return F.transform(F.split(F.array_join(marked, '"'), SEPARATOR, -1), restore)
 
 
 def missing_to_null(f: Column, tokens: list[str] | None = None) -> Column:

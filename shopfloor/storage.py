@@ -7,7 +7,7 @@ local-mode session with neither setting gets a fresh temporary folder, which
 it then also registers as its checkpoint directory.
 
 Tables are written append-only, as versions: each write goes to a new folder
-and readers take the newest complete one. Nothing here ever deletes a folder,
+and readers take the newest complete one. Nothing here ever deletes such a folder,
 so a lost executor or a stopped job can at worst leave an unused, incomplete
 version behind, which readers skip.
 """
@@ -125,6 +125,18 @@ def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder and return it reread from there, so that several results share one computation.
+
+    The folder goes when the session's JVM ends.
+    """
+    path = location(df.sparkSession, "scratch", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    fs, folder = _hadoop_fs(df.sparkSession, path)
+    fs.deleteOnExit(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the newest complete version of a table, or None."""
     for name in reversed(list_dirs(spark, table_dir)):

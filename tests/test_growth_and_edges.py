@@ -59,6 +59,25 @@ def test_constant_delay_gives_null_statistics(spark, data_root):
     assert fit["n"] > 2 and fit["slope"] is None and fit["std_err"] is None and fit["p_value"] is None
 
 
+@pytest.mark.parametrize("hours", [0.1, 2.3, 7.7])
+def test_constant_delay_over_many_partitions(spark, hours):
+    """Merged sums of squares of 0.1 or 7.7 aren't quite zero; one department's delays vary."""
+    jobs = spark.range(10_007).select(
+        F.when(F.col("id") % 3 == 0, "Packaging").otherwise("Assembly").alias("department"),
+        F.lit("Power Outage").alias("delay_reason"),
+        F.when(F.col("id") % 3 == 0, F.col("id") % 5).otherwise(F.lit(hours)).cast("double").alias("delay_hours"),
+        (F.col("id") % 89).cast("double").alias("efficiency_score"),
+    ).repartition(7)
+    fits = {r["department"]: r for r in distributions.delay_efficiency_regression_by_department(jobs).collect()}
+    assert fits["Packaging"]["slope"] is not None and fits["Assembly"]["n"] == 6671
+    assert [fits["Assembly"][x] for x in ("slope", "intercept", "r", "p_value", "std_err")] == [None] * 5
+    constant = jobs.where("department = 'Assembly'")
+    assert distributions.delay_efficiency_regression(constant).first()["slope"] is None
+    assert distributions.delay_efficiency_trend(constant).isEmpty()
+    level = distributions.delay_efficiency_regression(jobs.withColumn("efficiency_score", F.lit(hours))).first()
+    assert (level["slope"], level["r"]) == (0.0, None) and abs(level["intercept"] - hours) < 1e-12
+
+
 def test_share_of_all_is_zero_without_banded_jobs(spark, data_root):
     jobs = read_job_records(spark, f"{data_root}/odd").withColumn("efficiency_score", F.lit(None).cast("double"))
     rows = efficiency.segment_share_of_all(jobs).collect()
@@ -82,6 +101,7 @@ def test_csv_fields(spark):
         '"abc"def,g': ['"abc"def', "g"],
         '"say ""hi"", now",2': ['say "hi", now', "2"],
         'a,"never closed, b': ["a", '"never closed, b'],
+        'a\x1fb,"c\x1e0,\x1f","\x1e1",\x1e': ["a\x1fb", "c\x1e0,\x1f", "\x1e1", "\x1e"],
     }
     rows = spark.createDataFrame([(line,) for line in cases], "line string").select("line", split_fields(F.col("line")).alias("fields"))
     assert {r["line"]: r["fields"] for r in rows.collect()} == cases
