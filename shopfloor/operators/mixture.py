@@ -1,14 +1,13 @@
 """Two-component Gaussian mixture of efficiency scores, and the bimodality verdict.
 
-The mixture is fitted by expectation-maximisation where every iteration is
-one distributed pass: equal scores are counted once into (value, count) rows
-(an aggregate, kept in executor memory across iterations), and each pass
-computes per partition, with NumPy and for several starting points at once,
-the weighted sums that the next parameters need together with the
-log-likelihood. Only those few sums per partition are combined and reach the
-driver. Iterations are plain map-reduce passes over the cached partitions,
-the same pattern as Spark MLlib's own mixture fitting. The best converged
-start wins.
+Equal scores are counted once into (value, count) rows. Each step of the fit
+is one distributed pass over them, for several starting points at once: every
+partition reduces its rows to the log-likelihood and its first and second
+derivatives, a few dozen numbers for each start, and only their sums reach the
+driver. Steps of expectation-maximisation lead each start into its basin, and
+Newton steps, shortened until the likelihood rises, take it to the top. All
+starts run until they have converged, whatever the table's size, and the best
+one wins.
 """
 
 from __future__ import annotations
@@ -20,6 +19,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.storage import stored
+
 LOG_SQRT_2PI = 0.5 * math.log(2.0 * math.pi)
 
 
@@ -33,187 +34,138 @@ def weighted_values(values: DataFrame, col: str) -> DataFrame:
     )
 
 
-def _partition_moments(params: np.ndarray):
-    """Per-partition E-step sums for every start (rows of ``params``: w1, m1, s1, m2, s2)."""
+def _log_parts(x: np.ndarray, p: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Log-density of each value, the first component's share in it, and the values in units of each component."""
+    w, m1, s1, m2, s2 = _natural(p)
+    z1, z2 = (x - m1) / s1, (x - m2) / s2
+    a = np.log(w) - p[2] - LOG_SQRT_2PI - 0.5 * z1**2
+    b = np.log1p(-w) - p[4] - LOG_SQRT_2PI - 0.5 * z2**2
+    density = np.logaddexp(a, b)
+    return density, np.exp(a - density), np.exp(b - density), z1, z2
+
+
+def _natural(p: np.ndarray) -> tuple[float, float, float, float, float]:
+    """Weight, mean and deviation of both components from the free parameters: log-odds, means and log-deviations."""
+    return 1.0 / (1.0 + math.exp(-p[0])), float(p[1]), math.exp(p[2]), float(p[3]), math.exp(p[4])
+
+
+def _sums(starts: np.ndarray):
+    """For each start and over a partition: log-likelihood, gradient, Hessian, and what a step of expectation-maximisation needs."""
 
     def run(rows):
         data = np.array([(r[0], r[1]) for r in rows], dtype=float).reshape(-1, 2)
-        out = np.zeros((len(params), 4))
-        totals = np.zeros(3)
-        if len(data):
-            x, c = data[:, 0], data[:, 1]
-            totals[:] = [c.sum(), (c * x).sum(), (c * x * x).sum()]
-            for k, (w1, m1, s1, m2, s2) in enumerate(params):
-                a = np.log(w1) - np.log(s1) - LOG_SQRT_2PI - 0.5 * ((x - m1) / s1) ** 2
-                b = np.log(1.0 - w1) - np.log(s2) - LOG_SQRT_2PI - 0.5 * ((x - m2) / s2) ** 2
-                top = np.maximum(a, b)
-                lse = top + np.log(np.exp(a - top) + np.exp(b - top))
-                r1 = np.exp(a - lse)
-                out[k] = [(c * lse).sum(), (c * r1).sum(), (c * r1 * x).sum(), (c * r1 * x * x).sum()]
-        yield (out, totals)
+        x, c = data[:, 0], data[:, 1]
+        out = np.zeros((len(starts), 37))
+        for k, p in enumerate(starts):
+            w, _, s1, _, s2 = _natural(p)
+            density, r1, r2, z1, z2 = _log_parts(x, p)
+            zero = np.zeros_like(x)
+            # Derivatives of the two components' log-densities by the five parameters.
+            da = np.stack([zero + 1 - w, z1 / s1, z1**2 - 1, zero, zero])
+            db = np.stack([zero - w, zero, zero, z2 / s2, z2**2 - 1])
+            apart = da - db
+            hessian = (apart * (c * r1 * r2)) @ apart.T
+            hessian[0, 0] -= w * (1 - w) * c.sum()
+            for at, r, z, s in ((1, r1, z1, s1), (3, r2, z2, s2)):
+                hessian[at, at] -= (c * r).sum() / s**2
+                hessian[at, at + 1] -= 2 * (c * r * z).sum() / s
+                hessian[at + 1, at] -= 2 * (c * r * z).sum() / s
+                hessian[at + 1, at + 1] -= 2 * (c * r * z**2).sum()
+            moments = [(c * r * z**i).sum() for r, z in ((r1, z1), (r2, z2)) for i in range(3)]
+            out[k] = [(c * density).sum(), *(da @ (c * r1) + db @ (c * r2)), *hessian.ravel(), *moments]
+        yield out
 
     return run
 
 
-def _em_pass(wv_rdd, starts: list[tuple]) -> list[dict]:
-    """One E-step over the data for every start: weighted moments and log-likelihood.
+def _averaged(p: np.ndarray, moments: np.ndarray) -> np.ndarray | None:
+    """The next parameters by expectation-maximisation; None if a component has collapsed onto one value."""
+    n1, n2 = moments[0], moments[3]
+    if min(n1, n2) <= 0:
+        return None
+    found = [math.log(n1 / n2)]
+    for (n, z, zz), mean, log_sd in ((moments[:3], p[1], p[2]), (moments[3:], p[3], p[4])):
+        spread = (zz / n - (z / n) ** 2) * math.exp(2 * log_sd)
+        if spread <= 1e-12:
+            return None
+        found += [mean + z / n * math.exp(log_sd), 0.5 * math.log(spread)]
+    return np.array(found)
 
-    Each partition reduces its rows to a few numbers per start; only those
-    are combined (by a tree reduction) and returned.
-    """
-    params = np.array(starts, dtype=float)
-    out, totals = wv_rdd.mapPartitions(_partition_moments(params)).treeReduce(
-        lambda p, q: (p[0] + q[0], p[1] + q[1])
-    )
-    return [
-        {"ll": o[0], "n1": o[1], "sx1": o[2], "sxx1": o[3], "N": totals[0], "SX": totals[1], "SXX": totals[2]}
-        for o in out
-    ]
 
+def _newton(gradient: np.ndarray, hessian: np.ndarray, longest: float, scale: np.ndarray) -> tuple[np.ndarray, float]:
+    """An uphill step of at most ``longest`` in units of ``scale``, and the gain to expect from it."""
+    g, h = gradient * scale, hessian * np.outer(scale, scale)
+    curve, axes = np.linalg.eigh(h)
+    step = axes @ ((axes.T @ g) / np.maximum(np.abs(curve), 1e-12 * np.abs(curve).max() + 1e-300))
+    step *= min(1.0, longest / max(float(np.linalg.norm(step)), 1e-300))
+    return step * scale, abs(float(g @ step))
 
-def _m_step(s: dict) -> tuple | None:
-    """Next parameters from one pass's sums; None when a component has collapsed."""
-    n1, n2 = s["n1"], s["N"] - s["n1"]
-    if n1 <= 0 or n2 <= 0:
-        return None
-    m1, m2 = s["sx1"] / n1, (s["SX"] - s["sx1"]) / n2
-    v1 = s["sxx1"] / n1 - m1 * m1
-    v2 = (s["SXX"] - s["sxx1"]) / n2 - m2 * m2
-    if v1 <= 1e-12 or v2 <= 1e-12:
-        return None
-    return (n1 / s["N"], m1, math.sqrt(v1), m2, math.sqrt(v2))
-
-
-def _local_fit(rows, starts: list[tuple], tol: float, max_iter: int) -> tuple | None:
-    """Plain EM from every start over (value, count) rows held by one task; best (params, ll)."""
-    data = np.array([(r[0], r[1]) for r in rows], dtype=float).reshape(-1, 2)
-    x, c = data[:, 0], data[:, 1]
-    n = c.sum()
-    best = None
-    for w1, m1, s1, m2, s2 in starts:
-        last = None
-        for _ in range(max_iter):
-            a = np.log(w1) - np.log(s1) - LOG_SQRT_2PI - 0.5 * ((x - m1) / s1) ** 2
-            b = np.log(1.0 - w1) - np.log(s2) - LOG_SQRT_2PI - 0.5 * ((x - m2) / s2) ** 2
-            top = np.maximum(a, b)
-            lse = top + np.log(np.exp(a - top) + np.exp(b - top))
-            ll = float((c * lse).sum())
-            r1 = np.exp(a - lse)
-            n1 = float((c * r1).sum())
-            n2 = n - n1
-            if n1 <= 0 or n2 <= 0:
-                ll = None
-                break
-            m1 = float((c * r1 * x).sum() / n1)
-            m2 = float((c * (1 - r1) * x).sum() / n2)
-            v1 = float((c * r1 * (x - m1) ** 2).sum() / n1)
-            v2 = float((c * (1 - r1) * (x - m2) ** 2).sum() / n2)
-            if v1 <= 1e-12 or v2 <= 1e-12:
-                ll = None
-                break
-            w1, s1, s2 = n1 / n, math.sqrt(v1), math.sqrt(v2)
-            if last is not None and abs(ll - last) <= tol * abs(ll):
-                break
-            last = ll
-        if ll is not None and (best is None or ll > best[1]):
-            best = ((w1, m1, s1, m2, s2), ll)
-    return best
-
-
-def fit_two_gaussians(values: DataFrame, col: str, max_iter: int = 300, tol: float = 1e-10) -> DataFrame | None:
+
+def fit_two_gaussians(values: DataFrame, col: str, warm_up: int = 12, max_steps: int = 500, tol: float = 1e-12) -> DataFrame | None:
     """Maximum-likelihood two-component mixture of ``col``; two rows, component 1 the lower mean.
 
     Columns: component, weight, mean, sd, log_likelihood. None when fewer
     than two distinct values exist.
     """
     spark = values.sparkSession
-    wv = weighted_values(values, col).checkpoint(eager=True)
+    wv = stored(weighted_values(values, col), "values")
     st = wv.agg(
         F.sum("c").alias("n"), F.sum(F.col("c") * F.col("x")).alias("sx"), F.sum(F.col("c") * F.col("x") ** 2).alias("sxx"),
         F.count(F.lit(1)).alias("k"),
     ).first()
-    # Partitions of about 100,000 distinct values each: enough to spread a
-    # large table, few enough that a pass over a small one is one task.
-    parts = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-st["k"] // 100_000)))
-    wv_rdd = wv.rdd.map(lambda r: (r[0], r[1])).coalesce(parts).cache()
-    if st["k"] is None or st["k"] < 2:
+    if st["k"] < 2:
         return None
     mean = st["sx"] / st["n"]
     sd = math.sqrt(max(st["sxx"] / st["n"] - mean * mean, 1e-12))
     # Starting points: split low/high around the mean at a few offsets and widths.
-    starts = []
-    for w1, d1, d2, f in [(0.5, -1.0, 1.0, 0.6), (0.3, -1.2, 0.5, 0.6), (0.7, -0.5, 1.2, 0.6), (0.2, -2.0, 0.3, 0.8), (0.8, -0.3, 2.0, 0.8)]:
-        starts.append((w1, mean + d1 * sd, sd * f, mean + d2 * sd, sd * f))
-    if parts == 1:
-        # The whole summary is one bounded partition: run EM to convergence
-        # inside its task, so no pass has to travel between iterations.
-        local = wv_rdd.mapPartitions(lambda it: [_local_fit(list(it), starts, 1e-13, 50_000)]).collect()[0]
-        wv_rdd.unpersist()
-        if local is None:
-            return None
-        (w1, m1, s1, m2, s2), ll = local
-        comps = sorted([(m1, w1, s1), (m2, 1.0 - w1, s2)])
-        rows = [(i + 1, float(w), float(m), float(s_), float(ll)) for i, (m, w, s_) in enumerate(comps)]
-        return spark.createDataFrame(rows, "component int, weight double, mean double, sd double, log_likelihood double")
-    # EM accelerated by SQUAREM (Varadhan and Roland, 2008): two EM steps give
-    # a direction, an extrapolated point is tried, and one more EM step from it
-    # stabilises the move; when it does not raise the likelihood the plain
-    # second EM step is kept. Each cycle is three passes for all starts.
-    active = list(range(len(starts)))
-    last_ll: list[float | None] = [None] * len(starts)
-    for _ in range(max_iter // 3):
-        if not active:
-            break
-        th0 = [starts[k] for k in active]
-        s0 = _em_pass(wv_rdd, th0)
-        th1 = [_m_step(x) for x in s0]
-        ok = [i for i, t in enumerate(th1) if t is not None]
-        s1 = _em_pass(wv_rdd, [th1[i] for i in ok]) if ok else []
-        th2 = {i: _m_step(x) for i, x in zip(ok, s1)}
-        ll1 = {i: x["ll"] for i, x in zip(ok, s1)}
-        trial = {}
-        for i in ok:
-            if th2[i] is None:
-                continue
-            r = np.array(th1[i]) - np.array(th0[i])
-            v = np.array(th2[i]) - np.array(th1[i]) - r
-            nv = float(np.linalg.norm(v))
-            alpha = -1.0 if nv == 0 else min(-1.0, -float(np.linalg.norm(r)) / nv)
-            t = np.array(th0[i]) - 2 * alpha * r + alpha * alpha * v
-            if 0 < t[0] < 1 and t[2] > 0 and t[4] > 0:
-                trial[i] = tuple(float(u) for u in t)
-        idx = sorted(trial)
-        s2 = dict(zip(idx, _em_pass(wv_rdd, [trial[i] for i in idx]))) if idx else {}
+    splits = [(0.5, -1.0, 1.0, 0.6), (0.3, -1.2, 0.5, 0.6), (0.7, -0.5, 1.2, 0.6), (0.2, -2.0, 0.3, 0.8), (0.8, -0.3, 2.0, 0.8)]
+    at = [np.array([math.log(w / (1 - w)), mean + d1 * sd, math.log(sd * f), mean + d2 * sd, math.log(sd * f)]) for w, d1, d2, f in splits]
+    scale = np.array([1.0, sd, 1.0, sd, 1.0])
+
+    # Partitions of some 100,000 distinct values each, kept in memory between passes.
+    rows = wv.repartition(-(-st["k"] // 100_000)).rdd.map(tuple).cache()
+    best: dict[int, tuple[float, np.ndarray]] = {}
+    base: dict[int, tuple[float, np.ndarray, np.ndarray]] = {}
+    longest = dict.fromkeys(range(len(at)), 0.5)
+    active = list(range(len(at)))
+    for turn in range(max_steps):
+        sums = rows.mapPartitions(_sums(np.array([at[k] for k in active]))).treeReduce(lambda p, q: p + q)
         still = []
-        for pos, k in enumerate(active):
-            if pos not in th2 or th2[pos] is None:
-                starts[k] = None
+        for k, found in zip(active, sums):
+            level = float(found[0])
+            if turn < warm_up:
+                following = _averaged(at[k], found[31:])
+                if following is not None:
+                    at[k] = following
+                    still.append(k)
                 continue
-            nxt, ll = th2[pos], ll1[pos]
-            if pos in s2 and s2[pos]["ll"] >= ll1[pos]:
-                stab = _m_step(s2[pos])
-                if stab is not None:
-                    nxt, ll = stab, s2[pos]["ll"]
-            converged = last_ll[k] is not None and abs(ll - last_ll[k]) <= tol * abs(ll)
-            starts[k], last_ll[k] = nxt, ll
-            if not converged:
+            if k in base and not level >= base[k][0]:
+                longest[k] /= 4  # too far: try again from the last point
+            else:
+                base[k] = level, at[k], found
+                longest[k] = min(2 * longest[k], 2.0)
+            level, point, found = base[k]
+            step, gain = _newton(found[1:6], found[6:31].reshape(5, 5), longest[k], scale)
+            at[k] = point + step
+            if min(at[k][2], at[k][4]) < math.log(1e-6):
+                continue  # a component has collapsed onto one value
+            if gain <= tol * abs(level) or longest[k] < 1e-9:
+                best[k] = level, point
+            else:
                 still.append(k)
-        # Stop once the leading start has converged: the others trail it.
-        alive = [k for k in range(len(starts)) if starts[k] is not None and last_ll[k] is not None]
-        if alive and max(alive, key=lambda k: last_ll[k]) not in still:
-            break
         active = still
-    live = [k for k in range(len(starts)) if starts[k] is not None]
-    if not live:
+        if not active:
+            break
+    rows.unpersist()
+    best |= {k: base[k][:2] for k in active if k in base}
+    if not best:
         return None
-    final = _em_pass(wv_rdd, [starts[k] for k in live])
-    wv_rdd.unpersist()
-    best = max(range(len(live)), key=lambda i: final[i]["ll"])
-    w1, m1, s1, m2, s2 = (float(v) for v in starts[live[best]])
-    ll = float(final[best]["ll"])
-    comps = sorted([(m1, w1, s1), (m2, 1.0 - w1, s2)])
-    rows = [(i + 1, w, m, s, ll) for i, (m, w, s) in enumerate(comps)]
-    return spark.createDataFrame(rows, "component int, weight double, mean double, sd double, log_likelihood double")
+    level, point = max(best.values(), key=lambda x: x[0])
+    w, m1, s1, m2, s2 = _natural(point)
+    comps = sorted([(m1, w, s1), (m2, 1.0 - w, s2)])
+    return spark.createDataFrame(
+        [(i + 1, w, m, s, level) for i, (m, w, s) in enumerate(comps)], "component int, weight double, mean double, sd double, log_likelihood double"
+    )
 
 
 def gap_verdict(values: DataFrame, col: str) -> DataFrame:

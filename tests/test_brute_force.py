@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shopfloor.operators.mixture import fit_two_gaussians
 from shopfloor.plans import delays, efficiency, exports, kpis, streams, utilization
 from shopfloor.plans.sqltext import JOBS
 from tests.compare import assert_same, duck
@@ -401,3 +402,15 @@ def test_upsert_job_exports(spark, data_root, folder):
     # Merging the same batch again leaves the table as it was.
     again = exports.upsert_job_exports(spark, data).toPandas()
     assert_same(again[want.columns], want)
+
+
+def test_mixture_of_many_distinct_values(spark):
+    """Made-up scores, nearly all different, over more than one partition: the fit finds what they were drawn from."""
+    rng = np.random.default_rng(9)
+    x = np.concatenate([rng.normal(40, 6, 60_000), rng.normal(70, 9, 90_000)])
+    fit = fit_two_gaussians(spark.createDataFrame(pd.DataFrame({"x": x})), "x").orderBy("component").collect()
+    assert [r["weight"] for r in fit] == pytest.approx([0.4, 0.6], rel=0.02)
+    assert [r["mean"] for r in fit] == pytest.approx([40, 70], rel=0.01) and [r["sd"] for r in fit] == pytest.approx([6, 9], rel=0.02)
+    ll, _ = _best_mixture(x[::50])
+    part = fit_two_gaussians(spark.createDataFrame(pd.DataFrame({"x": x[::50]})), "x").first()
+    assert part["log_likelihood"] >= ll - 1e-6 * abs(ll)
