@@ -1,15 +1,17 @@
 """Groups of spelling variants: each word's likeliest intended form, one edit away.
 
-Words one inserted, deleted or replaced letter apart agree in their first half
-or in their last. Each word is therefore dealt to the tiles of its two halves.
-There, words are rows of a padded matrix of code points, and blocks of rows are
-compared densely: where the common prefix and the common suffix of two words
-together reach the longer length minus one, a single edit lies between them.
-A tile returns one row for each word, however many words are near it.
+Cut into quarters, words one inserted, deleted or replaced letter apart differ
+in one quarter only. Each word is therefore dealt to four tiles, each named by
+the other three quarters. There, words are rows of a padded matrix of code points, and blocks of pairs
+are compared densely, many small tiles at a time: where the common prefix and
+the common suffix of two words together reach the longer length minus one, a
+single edit lies between them. A tile returns one row for each word, however
+many words are near it.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,92 +19,106 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.grouping import groups
 from shopfloor.llm.scratch import saved
 
-#: Words of a tile that lie in one task, and rows that are compared with them at a time.
-BLOCK_WORDS, BLOCK_ROWS = 8192, 64
-#: What names a task's group: a hash of the half that its words share (others don't disturb), that half's kind, and two blocks.
-TILE = ["tile", "least", "last", "block_a", "block_b"]
+#: Words of a tile that lie in one task, pairs compared at a time, and tile rows for each task.
+BLOCK_WORDS, BLOCK_PAIRS, TASK_ROWS = 8192, 1 << 17, 1 << 16
+#: What names a task's group: a hash of the letters that its words share (others don't disturb), which quarter is open, and two blocks.
+TILE = ["tile", "least", "open", "block_a", "block_b"]
 
 
-def near_words(words: np.ndarray, size: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs (a row of ``rows``, a word) one edit apart, and the length of their common prefix.
+def one_edit(words: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether words ``a`` and ``b`` (places of distinct words) are one edit apart, and how long their common prefix is.
 
     ``words`` has a code point in each column, 0 beyond a word's ``size``.
     """
-    near = np.abs(size[rows][:, None] - size[None, :]) <= 1
-    prefix = np.zeros(near.shape, np.int16)
-    suffix = np.zeros(near.shape, np.int16)
-    ends = np.zeros_like(words)
-    columns = np.arange(words.shape[1])
-    turned = size[:, None] - 1 - columns
-    np.copyto(ends, np.take_along_axis(words, np.maximum(turned, 0), axis=1), where=turned >= 0)
-    for common, grid in ((prefix, words), (suffix, ends)):
-        same = near.copy()
-        for column in columns:
-            same &= (grid[rows, column][:, None] == grid[None, :, column]) & (grid[rows, column][:, None] != 0)
-            if not same.any():
-                break
-            common += same
-    longer = np.maximum(size[rows][:, None], size[None, :])
-    found = near & (prefix + suffix >= longer - 1) & (prefix < longer)  # words are distinct, so only a word itself agrees all through
-    a, b = np.nonzero(found)
-    return a, b, prefix[a, b]
+    columns = size[:, None] - 1 - np.arange(words.shape[1])
+    turned = np.where(columns >= 0, np.take_along_axis(words, np.maximum(columns, 0), axis=1), 0)
+    prefix, suffix = ((grid[a] == grid[b]).argmin(axis=1) for grid in (words, turned))
+    near = (np.abs(size[a] - size[b]) <= 1) & (prefix + suffix >= np.maximum(size[a], size[b]) - 1)
+    return near, prefix
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """A sorted partition in tables of whole runs of equal ``keys`` (integers), with the place at which each row's run ends."""
+    held: list[pa.RecordBatch] = []
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+        if not sum(x.num_rows for x in held):
+            continue
+        table = pa.Table.from_batches(held).combine_chunks()
+        values = np.stack([table[k].to_numpy() for k in keys], axis=1)
+        starts = np.flatnonzero(np.r_[True, (values[1:] != values[:-1]).any(axis=1)])
+        whole = len(table) if batch is None else int(starts[-1])
+        if whole:
+            ends = np.repeat(np.r_[starts[1:], len(table)], np.diff(np.r_[starts, len(table)]))
+            yield table.slice(0, whole), ends[:whole]
+        held = table.slice(whole).to_batches()
+
+
+def _pairs(ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows in the same run, the earlier row first, in bounded blocks."""
+    rows = np.arange(len(ends))
+    partners = ends - rows - 1
+    through = np.cumsum(partners)
+    at = 0
+    while at < len(rows):
+        stop = max(at + 1, int(np.searchsorted(through, (through[at - 1] if at else 0) + BLOCK_PAIRS, side="right")))
+        own = partners[at:stop]
+        a = np.repeat(rows[at:stop], own)
+        yield a, a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(own) - own, own)
+        at = stop
 
 
 def _points(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Code points of the words, padded with zeros, and the words' lengths."""
+    """Code points of the words, with zeros after their ends, and the words' lengths."""
     size = np.array([len(x) for x in words])
-    grid = np.array(words, dtype=f"U{max(size.max(initial=1), 1)}")
-    return grid.view(np.uint32).reshape(len(words), -1), size
+    width = int(size.max(initial=0)) + 1
+    return np.array(words, dtype=f"U{width}").view(np.uint32).reshape(len(words), width), size
 
 
 def _tiles(counts: DataFrame) -> DataFrame:
     """Each word once for each tile in which a near word may lie.
 
-    A pair's tile is named by half the shorter word's length and by the letters
-    of that half, first or last. A word can be the shorter one of a pair or,
-    with a letter more, the longer one.
+    A pair's tile is named by the shorter word's length (``least``), by the
+    quarter that is ``open``, and by the letters before and after it. A word can
+    be the shorter one of a pair or, with a letter more, the longer one.
     """
     size = F.length("word")
-    half = lambda least: F.floor(least / 2).cast("int")
-    tile = lambda least, last: F.struct(
-        least.alias("least"), F.lit(int(last)).alias("last"), (F.right(F.col("word"), half(least)) if last else F.left(F.col("word"), half(least))).alias("half")
-    )
-    return counts.withColumn("tile", F.explode(F.array(*[tile(least, last) for least in (size, size - 1) for last in (False, True)]))).select("tile.*", "word", "n")
+
+    def tile(least: Column, quarter: int) -> Column:
+        letters = F.floor(least / 4).cast("int")
+        start, end = F.left(F.col("word"), quarter * letters), F.right(F.col("word"), (3 - quarter) * letters)
+        return F.struct(least.alias("least"), F.lit(quarter).alias("open"), start.alias("start"), end.alias("end"))
+
+    tiles = F.array(*[tile(least, quarter) for least in (size, size - 1) for quarter in range(4)])
+    return counts.withColumn("tile", F.explode(tiles)).select("tile.*", "word", "n")
 
 
 def _neighbours(tiles: DataFrame) -> DataFrame:
-    """For each word of a tile, how many near words it has there and the most frequent of them."""
+    """For each word of a tile, how many near words it has there and the best of them, which comes first in the tile."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups(batches, TILE):
-            words, count = group["word"].to_pylist(), group["n"].to_numpy()
-            grid, size = _points(words)
-            least, last, own = group["least"][0].as_py(), group["last"][0].as_py(), group["own"].to_numpy()
-            # Frequent words first, then in order of code points, so that the first near word is the best.
-            order = np.lexsort((*grid.T[::-1], -count))
-            grid, size, own = grid[order], size[order], own[order]
-            apart = group["block_a"][0].as_py() != group["block_b"][0].as_py()
-            near, best = np.zeros(len(words), np.int64), np.full(len(words), -1)
-            for start in range(0, len(words), BLOCK_ROWS):
-                rows = np.arange(start, min(start + BLOCK_ROWS, len(words)))
-                a, b, prefix = near_words(grid, size, rows)
-                # A pair counts where the shorter word names the tile, by the first half if that agrees, and once for two blocks.
-                counts = (np.minimum(size[rows[a]], size[b]) == least) & ((prefix < least // 2) == last)
-                if apart:
-                    counts &= own[rows[a]] != own[b]
-                a, b = a[counts], b[counts]
-                near[rows] = np.bincount(a, minlength=len(rows))
-                first, at = np.unique(a, return_index=True)
-                best[rows[first]] = b[at]
-            has = np.flatnonzero(near)
-            chosen = order[best[has]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([words[i] for i in order[has]], pa.string()), pa.array(near[has]), pa.array([words[i] for i in chosen], pa.string()), pa.array(count[chosen], pa.int64())],
-                ["word", "n_near", "form", "form_n"],
-            )
+        for table, ends in whole_runs(batches, TILE):
+            grid, size = _points(table["word"].to_pylist())
+            least, quarter, own = (table[x].to_numpy() for x in ("least", "open", "own"))
+            letters = least // 4
+            apart = table["block_a"].to_numpy() != table["block_b"].to_numpy()
+            near, best = np.zeros(len(table), np.int64), np.full(len(table), len(table))
+            for a, b in _pairs(ends):
+                found, prefix = one_edit(grid, size, a, b)
+                # A pair counts where its shorter word names the tile and the first difference lies in the open quarter, and once for two blocks.
+                differs = np.where(letters[a] > 0, np.minimum(prefix // np.maximum(letters[a], 1), 3), 3)
+                found &= (np.minimum(size[a], size[b]) == least[a]) & (differs == quarter[a]) & ~(apart[a] & (own[a] == own[b]))
+                a, b = a[found], b[found]
+                for x, y in ((a, b), (b, a)):
+                    near += np.bincount(x, minlength=len(table))
+                    np.minimum.at(best, x, y)
+            has = pa.array(np.flatnonzero(near))
+            chosen = table.take(pa.array(best[near > 0]))
+            found = pa.table({"word": table["word"].take(has), "n_near": near[near > 0], "form": chosen["word"], "form_n": chosen["n"]})
+            yield from found.to_batches()
 
     return tiles.mapInArrow(run, "word string, n_near long, form string, form_n long")
 
@@ -134,13 +150,14 @@ def spelling_variants(counts: DataFrame, word_col: str = "word", count_col: str
     words = counts.select(F.col(word_col).cast("string").alias("word"), F.col(count_col).cast("long").alias("n")).where("word != '' and n > 0")
     words = saved(words.groupBy("word").agg(F.sum("n").alias("n")), "words")
 
-    half = ["least", "last", "half"]
+    name = ["least", "open", "start", "end"]
     tiles = _tiles(words)
-    sizes = tiles.groupBy(*half).agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    blocked = tiles.join(sizes, half).withColumn("blocks", F.ceil(F.col("members") / BLOCK_WORDS).cast("int")).withColumn("own", F.pmod(F.xxhash64("word"), F.col("blocks")).cast("int"))
+    sizes = tiles.groupBy(*name).agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    blocked = tiles.join(sizes, name).withColumn("blocks", F.ceil(F.col("members") / BLOCK_WORDS).cast("int")).withColumn("own", F.pmod(F.xxhash64("word"), F.col("blocks")).cast("int"))
     met = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.withColumns({"tile": F.xxhash64("half"), "block_a": F.least("own", "other"), "block_b": F.greatest("own", "other")})
-    near = _neighbours(met.select(*TILE, "own", "word", "n").repartition(*TILE).sortWithinPartitions(*TILE))
+    met = met.withColumns({"tile": F.xxhash64("start", "end"), "block_a": F.least("own", "other"), "block_b": F.greatest("own", "other")})
+    tasks = max(1, 4 * words.count() // TASK_ROWS)  # comparing takes longer than the few bytes of a tile suggest
+    near = _neighbours(met.select(*TILE, "own", "word", "n").repartition(tasks, *TILE).sortWithinPartitions(*TILE, F.desc("n"), "word"))
 
     best = near.groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min(F.struct((-F.col("form_n")).alias("less"), "form")).alias("best"))
     fits = -F.col("best.less") >= times * F.col("n")

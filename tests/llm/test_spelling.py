@@ -36,7 +36,7 @@ def _expected(counts):
 def test_variants_equal_all_pairs(spark, monkeypatch, block):
     """Short words of few letters, so that most have many near words, ties and chains; letters beyond 16 bits too."""
     monkeypatch.setattr(spelling, "BLOCK_WORDS", block)
-    monkeypatch.setattr(spelling, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(spelling, "BLOCK_PAIRS", 50)
     rng = random.Random(block)
     words = {"".join(rng.choices("abé\U0001f600", (5, 4, 2, 1), k=rng.randrange(1, 9))) for _ in range(220)}
     counts = {w: rng.choice([1, 2, 3, 5, 8, 20, 100]) for w in words}
