@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.llm.grouping import compared, groups, keyed_texts, spanning_links
 from shopfloor.llm.scratch import saved
-from shopfloor.llm.shingles import close_sets, link_batch, lower_texts, with_components
+from shopfloor.llm.shingles import close_sets, link_batch, lower_texts, texts_of, with_components
 from shopfloor.llm.words import mix, shingle_set, word_hashes
 
 REGISTERS, BAND = 384, 8
@@ -140,7 +140,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     clusters = saved(loose.select("id", F.col("component").alias("cluster")).join(classes.select("id", "n"), "id"), "clusters")
     blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, 16 * F.sum("n") / BLOCK_BYTES))
     sizes = saved(clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"), blocks.alias("blocks")), "sizes")
-    whole = clusters.select("id", "cluster").join(texts.select(F.col("key").alias("id"), "text"), "id")
+    whole = texts_of(texts, clusters.select("id", "cluster"))
     exact = compared(whole, ["cluster"], sizes, lambda rows, keys: close_sets(rows, keys, shingle_words, percent))
     kept = F.coalesce(F.col("first_key") == F.col("key"), F.lit(True))
     return with_components(every.drop("sketch"), classes, exact).select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id", kept.alias("kept"), F.col("key").alias("row_key"))

@@ -58,6 +58,21 @@ def close_sets(members: DataFrame, keys: list[str], shingle_words: int, percent:
     return members.mapInArrow(run, "a long, b long")
 
 
+def texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """``members`` (each with an ``id``) with the ``text`` whose ``key`` is their id.
+
+    Texts of other documents are mostly sifted out before the join, so they
+    aren't shuffled. The sieve has sixteen bits for each member, in words of
+    64, and at most 2**26 bits; beyond four million members it lets more pass.
+    """
+    words = 1 << min(20, max(8, (members.count() // 4).bit_length()))
+    place = lambda id: F.pmod(F.xxhash64(id), F.lit(64 * words))
+    bits = members.select(place("id").alias("place")).groupBy(F.floor(F.col("place") / 64).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits"))
+    named = texts.where("key is not null").select(F.col("key").alias("id"), "text").withColumn("place", place("id"))
+    sifted = named.join(F.broadcast(bits), F.floor(F.col("place") / 64) == F.col("word")).where(F.getbit("bits", (F.col("place") % 64).cast("int")) == 1)
+    return members.join(sifted.select("id", "text"), "id")
+
+
 def with_components(rows: DataFrame, classes: DataFrame, linked: DataFrame) -> DataFrame:
     """``rows`` with the first document that each reaches: its id as ``component_id`` and its key as ``first_key``.
 

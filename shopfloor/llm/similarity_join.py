@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.llm.grouping import compared, components, keyed_texts
 from shopfloor.llm.scratch import saved
-from shopfloor.llm.shingles import close_sets, lower_texts, with_components
+from shopfloor.llm.shingles import close_sets, lower_texts, texts_of, with_components
 from shopfloor.llm.words import shingle_set, word_hashes
 
 #: One in so many shingles, by hash, is ordered by its document count.
@@ -152,6 +152,6 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     members = saved(members.select("cluster", "group", F.col("key").alias("id"), "n", "prefix"), "members")
     blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES))
     sizes = saved(members.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"), blocks.alias("blocks")).where("members > 1"), "sizes")
-    whole = members.drop("n").join(texts.select(F.col("key").alias("id"), "text"), "id")
+    whole = texts_of(texts, members.drop("n").join(sizes.select("cluster"), "cluster"))
     exact = compared(whole, ["cluster"], sizes, lambda rows, keys: close_sets(rows, keys, shingle_words, percent, _common_prefix))
     return with_components(every, classes, exact).select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
