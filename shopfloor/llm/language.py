@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from shopfloor.llm.scratch import saved
 from shopfloor.llm.words import SLICE_BYTES, hash_slice, mix
 
-LONGEST_PIECE, LONGEST_WORD = 12, 32
+#: Bytes of a word that are scored together; every piece of the vocabulary up to that length takes part.
+LONGEST_WORD = LONGEST_PIECE = 32
 #: Words whose probabilities a task remembers.
 REMEMBERED = 1 << 19
 UNKNOWN = "und"
