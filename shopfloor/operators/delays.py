@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions.measures import clean
+from shopfloor.functions.measures import clean, micros_between, on_time
 from shopfloor.operators.derive import is_positive_delay
 from shopfloor.operators.ordering import running_totals, with_position
 from shopfloor.schema import NO_DELAY
+from shopfloor.storage import stored
 
 
 def delay_summary(jobs: DataFrame) -> DataFrame:
@@ -63,6 +64,35 @@ def delay_pareto(stats: DataFrame, threshold: float = 80.0) -> DataFrame:
     )
 
 
+def delay_cause_payoff(jobs: DataFrame) -> DataFrame:
+    """What mending each delay cause would gain, the most rewarding cause first.
+
+    ``jobs`` holds one row per job with cleaned labels (``analysis_ready_jobs``).
+    A late job is recovered if it started after its planned start but ran no
+    longer than planned: had it started in time, it would have ended in time.
+    ``on_time_pct_if_fixed`` is the on-time rate of all jobs once this cause
+    and those before it are mended.
+    """
+    ran_as_planned = micros_between("actual_start", "actual_end") <= micros_between("scheduled_start", "scheduled_end")
+    counts = jobs.groupBy("delay_reason").agg(
+        F.count(F.lit(1)).alias("jobs"),
+        F.count_if(~on_time()).alias("late_jobs"),
+        F.count_if(~on_time() & (F.col("actual_start") > F.col("scheduled_start")) & ran_as_planned).alias("recovered_jobs"),
+    )
+    counts = stored(counts, "cause-counts")
+    order = [F.col("recovered_jobs").desc(), F.col("delay_reason").asc()]
+    ranked = running_totals(_named_reason_rows(counts), order, {"position": F.lit(1), "_recovered": F.col("recovered_jobs")})
+    all_jobs = counts.select(F.sum("jobs")).scalar()
+    on_time_jobs = counts.select(F.sum(F.col("jobs") - F.col("late_jobs"))).scalar()
+    return ranked.select(
+        F.col("position").cast("int").alias("position"),
+        "delay_reason",
+        "late_jobs",
+        "recovered_jobs",
+        ((on_time_jobs + F.col("_recovered")) * 100.0 / all_jobs).alias("on_time_pct_if_fixed"),
+    )
+
+
 def departments_by_adherence(adherence: DataFrame) -> DataFrame:
     """Departments ranked by rounded on-time rate, lowest first, ties by name."""
     return with_position(adherence, [F.col("on_time_pct").asc_nulls_last(), F.col("department").asc()]).select(

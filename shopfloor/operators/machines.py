@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.measures import MICROS_PER_HOUR, hours_between, micros_between, pct_hundredths
 from shopfloor.operators.ordering import running_max_before
+from shopfloor.storage import stored
 
 
 def machine_overlaps(current: DataFrame) -> DataFrame:
@@ -112,6 +113,40 @@ def stopped_micros(jobs: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
+def lateness_breakdown(current: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per machine, the hours by which jobs ended late, split by what took them.
+
+    The parts are the late start (negative if early), planned stops, other
+    stops, and a pace slower than planned (negative if faster). They add up to
+    ``late_hrs``. Where a planned stop and a fault overlap, the time counts as
+    planned. Jobs need a machine and all four times.
+    """
+    late = current.where(
+        F.col("machine_id").isNotNull()
+        & F.col("scheduled_start").isNotNull()
+        & F.col("actual_start").isNotNull()
+        & (F.col("actual_end") > F.col("scheduled_end"))
+    ).select("job_id", "machine_id", "scheduled_start", "scheduled_end", "actual_start", "actual_end")
+    late = stored(late, "late-jobs")
+    planned_stop, stopped = F.coalesce("planned_stopped", F.lit(0)), F.coalesce("stopped", F.lit(0))
+    run, plan = micros_between("actual_start", "actual_end"), micros_between("scheduled_start", "scheduled_end")
+    parts = {
+        "late_hrs": micros_between("scheduled_end", "actual_end"),
+        "start_delay_hrs": micros_between("scheduled_start", "actual_start"),
+        "planned_stop_hrs": planned_stop,
+        "fault_hrs": stopped - planned_stop,
+        "pace_hrs": run - plan - stopped,
+    }
+    return (
+        late.join(stopped_micros(late, stops), "job_id", "left")
+        .groupBy("machine_id")
+        .agg(
+            F.count(F.lit(1)).alias("late_jobs"),
+            *[(F.sum(us.cast("decimal(20,0)")).cast("double") / float(MICROS_PER_HOUR)).alias(name) for name, us in parts.items()],
+        )
+    )
+
+
 def inspected_units(inspections: DataFrame) -> DataFrame:
     """Good and scrapped units per job, over inspections with both counts; one sent twice counts once."""
     return (

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import delays, derive, distributions, matrices
+from shopfloor.operators import records as rec
+from shopfloor.plans.records import ANALYSIS_READY_JOBS_SQL
 from shopfloor.plans.sqltext import JOBS
 from shopfloor.sources import read_job_records
 
@@ -204,3 +206,19 @@ DELAY_REASON_VARIANTS_SQL = (
     "k AS (SELECT cause_key, count(*) AS variant_count FROM t GROUP BY cause_key HAVING count(*) >= 2) "
     "SELECT cause_key, delay_reason, job_count, variant_count FROM t JOIN k USING (cause_key)"
 )
+
+
+def delay_cause_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many late jobs each delay cause would give back if they had started as planned."""
+    return delays.delay_cause_payoff(rec.analysis_ready_jobs(rec.current_jobs(read_job_records(spark, data_dir))))
+
+
+DELAY_CAUSE_PAYOFF_SQL = (
+    "WITH j AS (SELECT *, coalesce(actual_end <= scheduled_end, false) AS on_time FROM (" + ANALYSIS_READY_JOBS_SQL + ")), "
+    "c AS (SELECT delay_reason, count_if(NOT on_time) AS late_jobs, count_if(NOT on_time AND actual_start > scheduled_start "
+    "AND actual_end - actual_start <= scheduled_end - scheduled_start) AS recovered_jobs "
+    "FROM j WHERE delay_reason <> 'No Delay' GROUP BY 1) "
+    "SELECT CAST(row_number() OVER w AS INTEGER) AS position, delay_reason, late_jobs, recovered_jobs, "
+    "((SELECT count_if(on_time) FROM j) + sum(recovered_jobs) OVER w) * 1e2 / (SELECT count(*) FROM j) AS on_time_pct_if_fixed "
+    "FROM c WINDOW w AS (ORDER BY recovered_jobs DESC, delay_reason)"
+)

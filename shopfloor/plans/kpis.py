@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import derive, kpis
-from shopfloor.plans.sqltext import JOBS
+from shopfloor.operators import derive, kpis, restatements
+from shopfloor.plans.sqltext import JOBS, measures_from
+from shopfloor.schema import JOB_COLUMNS
 from shopfloor.sources import read_job_records
 
 
@@ -73,3 +74,22 @@ DISTINCT_DEPARTMENTS_SQL = "SELECT DISTINCT department FROM job_records WHERE de
 def approx_distinct_jobs_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and approximate distinct job count per month of planned start."""
     return kpis.approx_distinct_jobs_by_month(read_job_records(spark, data_dir))
+
+
+def kpis_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly KPIs as they stood at the start of each later month, to see how far corrections changed them."""
+    return restatements.kpis_as_reported(read_job_records(spark, data_dir))
+
+
+# States each report by itself: the latest row of every job among those exported before the report date.
+KPIS_AS_REPORTED_SQL = (
+    "WITH d AS (SELECT unnest(range(date_trunc('month', min(exported_at))::TIMESTAMP, "
+    "date_trunc('month', max(exported_at))::TIMESTAMP + INTERVAL 2 MONTH, INTERVAL 1 MONTH)) AS report_date FROM job_records), "
+    "s AS (SELECT * FROM job_records JOIN d ON exported_at < report_date WHERE job_id IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY job_id, report_date ORDER BY exported_at DESC, source_file DESC NULLS LAST, "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in JOB_COLUMNS[1:]) + ") = 1), jobs AS (" + measures_from("s") + ") "
+    "SELECT month, CAST(report_date AS DATE) AS report_date, count(*) AS job_count, count_if(on_time) * 1e2 / count(*) AS on_time_pct, "
+    "sum(capacity_util_cents) / count(capacity_util_cents) / 1e2 AS avg_capacity_pct, avg(lead_time_hrs) AS avg_lead_hrs, "
+    "sum(resource_util_cents) / count(resource_util_cents) / 1e2 AS avg_resource_pct, avg(score) AS avg_efficiency "
+    "FROM jobs WHERE month IS NOT NULL GROUP BY 1, 2"
+)

@@ -176,3 +176,26 @@ MACHINE_OEE_REPORT_SQL = (
     "SELECT * EXCLUDE (used, availability, quality), availability, used / nullif(availability, 0) AS performance, quality, "
     "availability * (used / nullif(availability, 0)) * quality AS oee FROM f"
 )
+
+
+def lateness_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per machine, the late hours of its jobs split into late starts, planned stops, faults and slow running."""
+    return machines.lateness_breakdown(rec.current_jobs(read_job_records(spark, data_dir)), read_job_stops(spark, data_dir))
+
+
+LATENESS_BREAKDOWN_SQL = (
+    "WITH j AS (SELECT * FROM (" + CURRENT_JOBS_SQL + ") WHERE machine_id IS NOT NULL AND scheduled_start IS NOT NULL "
+    "AND actual_start IS NOT NULL AND actual_end > scheduled_end), "
+    "s AS (SELECT job_id, coalesce(planned, false)::INT AS planned, greatest(stop_start, actual_start) AS a, least(stop_end, actual_end) AS b "
+    "FROM job_stops JOIN j USING (job_id) WHERE stop_end > stop_start), "
+    "p AS (SELECT job_id, a AS ts, 1 AS step, planned FROM s WHERE b > a UNION ALL SELECT job_id, b, -1, -planned FROM s WHERE b > a), "
+    "o AS (SELECT job_id, sum(sum(step)) OVER w AS open, sum(sum(planned)) OVER w AS planned_open, "
+    "epoch_us(lead(ts) OVER w) - epoch_us(ts) AS us FROM p GROUP BY job_id, ts WINDOW w AS (PARTITION BY job_id ORDER BY ts)), "
+    "t AS (SELECT job_id, coalesce(sum(us) FILTER (WHERE planned_open > 0), 0) AS planned_us, "
+    "coalesce(sum(us) FILTER (WHERE open > 0 AND planned_open = 0), 0) AS fault_us FROM o GROUP BY 1) "
+    "SELECT machine_id, count(*) AS late_jobs, sum(epoch_us(actual_end) - epoch_us(scheduled_end)) / 3.6e9 AS late_hrs, "
+    "sum(epoch_us(actual_start) - epoch_us(scheduled_start)) / 3.6e9 AS start_delay_hrs, "
+    "coalesce(sum(planned_us), 0) / 3.6e9 AS planned_stop_hrs, coalesce(sum(fault_us), 0) / 3.6e9 AS fault_hrs, "
+    "sum(epoch_us(actual_end) - epoch_us(actual_start) - epoch_us(scheduled_end) + epoch_us(scheduled_start) "
+    "- coalesce(planned_us, 0) - coalesce(fault_us, 0)) / 3.6e9 AS pace_hrs FROM j LEFT JOIN t USING (job_id) GROUP BY 1"
+)
