@@ -1,12 +1,13 @@
-"""Monthly KPIs as they were known on past report dates, before later exports corrected them."""
+"""How new data changes figures already reported: KPIs as known on past dates, and before and after a load."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.measures import MICROS_PER_HOUR
 from shopfloor.operators.derive import with_measures
+from shopfloor.operators.kpis import DASHBOARD_COLUMNS, kpi_dashboard
 from shopfloor.operators.records import latest_export_order
 
 
@@ -65,3 +66,21 @@ def kpis_as_reported(records: DataFrame) -> DataFrame:
             ],
         )
     )
+
+
+def kpi_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every dashboard measure of two job tables side by side: overall, per department and per shift.
+
+    Both hold one row per job. A group that one table lacks has no jobs there:
+    its ``job_count`` is 0 and its other measures are null.
+    """
+
+    def measures(jobs: DataFrame, name: str) -> DataFrame:
+        table = kpi_dashboard(jobs).withColumn("job_count", F.col("job_count").cast("double"))
+        return table.unpivot(["level", "group_key"], DASHBOARD_COLUMNS, "kpi", name)
+
+    def value(name: str) -> Column:
+        return F.when(F.col("kpi") == "job_count", F.coalesce(F.max(name), F.lit(0.0))).otherwise(F.max(name)).alias(name)
+
+    both = measures(before, "before").unionByName(measures(after, "after"), allowMissingColumns=True)
+    return both.groupBy("level", "group_key", "kpi").agg(value("before"), value("after"))

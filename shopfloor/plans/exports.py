@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopfloor import storage
 from shopfloor.operators import exports
 from shopfloor.operators import records as rec
+from shopfloor.operators import restatements
 from shopfloor.sources import read_job_export_lines, read_job_records
 from shopfloor.sources.tables import table_path
 from shopfloor.streaming import ingest
@@ -53,3 +54,16 @@ def upsert_job_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def nightly_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load new CSV exports, merge them into the job table, publish it cleaned, and show how every KPI changed.
+
+    The merge quarantines malformed lines and loads each file once, so a
+    second run with the same files gives the same tables and the same report.
+    """
+    tag = storage.input_tag(table_path(data_dir, "job_records"), table_path(data_dir, "job_export_lines"))
+    merged = rec.analysis_ready_jobs(upsert_job_exports(spark, data_dir))
+    after = spark.read.parquet(storage.publish(merged, storage.location(spark, "nightly_jobs", tag)))
+    # Choosing each job's latest export is the costly step, and the report reads its jobs twice.
+    before = rec.analysis_ready_jobs(rec.current_jobs(read_job_records(spark, data_dir)))
+    before = storage.stored(before.drop("job_id", "machine_id", "delay_reason"), "jobs-before-load")
+    return restatements.kpi_changes(before, after)
