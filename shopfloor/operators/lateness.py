@@ -1,4 +1,4 @@
-"""The chance that a planned job ends late, learned from finished jobs."""
+"""How late planned jobs will end, learned from finished jobs: a chance to be late, and a date to promise."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.measures import hours_between
+from shopfloor.functions.measures import hours_between, micros_between
 from shopfloor.operators.records import documented_label
 from shopfloor.schema import DEPARTMENTS, SHIFTS
+from shopfloor.storage import stored
 
 
 def _size(name: str) -> Column:
@@ -59,3 +60,45 @@ def late_job_risk(current: DataFrame, cutoff: str = "2025-07-01 00:00:00", num_f
     labelled = finished.select("features", F.col("late").cast("double").alias("label"))
     model = LogisticRegression(family="binomial", regParam=penalty).fit(labelled)
     return model.transform(upcoming).select("job_id", "late", vector_to_array("probability")[1].alias("late_probability"))
+
+
+def promised_finish_times(
+    current: DataFrame, cutoff: str = "2025-07-01 00:00:00", chance: float = 0.95, least_jobs: int = 1000
+) -> DataFrame:
+    """For each job planned to start at or after ``cutoff``, the time by which it will have ended with ``chance``.
+
+    The promise is the planned end plus a margin: the ``chance`` percentile of
+    the time by which jobs like it, finished before the cutoff, overran. Jobs
+    are alike in department and planned length, in steps of two hours up to
+    twelve. With fewer than ``least_jobs`` such jobs the whole department
+    counts, then all jobs. Without finished jobs the result is empty.
+    """
+    at = F.lit(cutoff).cast("timestamp_ntz")
+    length = F.least(F.greatest(F.floor(hours_between("scheduled_start", "scheduled_end") / 2), F.lit(0)), F.lit(6))
+    jobs = current.where(F.col("scheduled_start").isNotNull() & F.col("scheduled_end").isNotNull()).select(
+        "job_id", "scheduled_start", "scheduled_end", "actual_end",
+        F.coalesce(documented_label(F.col("department"), DEPARTMENTS), F.lit("")).alias("_department"),
+        length.alias("_length"),
+    )
+    margins = (
+        jobs.where((F.col("scheduled_start") < at) & (F.col("actual_end") < at))
+        .rollup("_department", "_length")
+        .agg(
+            F.grouping_id().alias("_level"),
+            F.count(F.lit(1)).alias("_jobs"),
+            F.percentile_approx(micros_between("scheduled_end", "actual_end"), chance, 10000).alias("_margin"),
+        )
+    )
+    margins = stored(margins, "overrun-margins")
+    enough = margins.where(F.col("_jobs") >= least_jobs)
+    alike = enough.where("_level = 0").select("_department", "_length", F.col("_margin").alias("_alike"))
+    department = enough.where("_level = 1").select("_department", F.col("_margin").alias("_in_department"))
+    overall = margins.where("_level = 3").select(F.max("_margin")).scalar()
+    margin = F.coalesce("_alike", "_in_department", overall)
+    return (
+        jobs.where(F.col("scheduled_start") >= at)
+        .join(alike, ["_department", "_length"], "left")
+        .join(department, "_department", "left")
+        .select("job_id", "scheduled_end", F.timestamp_add("MICROSECOND", margin, "scheduled_end").alias("promised_end"))
+        .where(F.col("promised_end").isNotNull())
+    )

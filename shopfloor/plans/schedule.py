@@ -184,6 +184,11 @@ def late_job_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_job_risk(rec.current_jobs(read_job_records(spark, data_dir)))
 
 
+def promised_finish_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each upcoming job, a finish time that can be promised: 95 of 100 jobs end by theirs."""
+    return lateness.promised_finish_times(rec.current_jobs(read_job_records(spark, data_dir)))
+
+
 def rolling_on_time_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing four-week on-time rate per department, week by week of planned start."""
     return kpis.rolling_on_time_by_department(read_job_records(spark, data_dir))

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from shopfloor.operators.lateness import late_job_risk
+from shopfloor.operators.lateness import late_job_risk, promised_finish_times
 from shopfloor.operators.records import current_jobs
 from shopfloor.plans import events, streams
 from shopfloor.schema import EVENT_SCHEMA, RECORD_SCHEMA
@@ -66,3 +66,29 @@ def test_late_job_risk_without_finished_jobs(spark, data_root):
     current = current_jobs(read_job_records(spark, f"{data_root}/odd"))
     assert late_job_risk(current.where("actual_end is null")).isEmpty()
     assert late_job_risk(current, "2020-01-01 00:00:00").isEmpty()
+
+
+def test_promised_finish_times_on_jobs_after_the_cutoff(spark, data_root):
+    current = current_jobs(read_job_records(spark, f"{data_root}/sf0.01"))
+    cutoff = F.lit("2025-07-01 00:00:00").cast("timestamp_ntz")
+    overran = F.timestamp_diff("SECOND", F.col("scheduled_end"), F.col("actual_end")) / 3600
+    finished = current.where((F.col("scheduled_start") < cutoff) & (F.col("actual_end") < cutoff))
+    plain = finished.select(F.percentile(overran, F.lit(0.95))).first()[0]
+    promised = promised_finish_times(current)
+    assert promised.where("promised_end is null").isEmpty()
+    margin = (F.timestamp_diff("SECOND", F.col("scheduled_end"), F.col("promised_end")) / 3600).alias("margin")
+    ended = current.select("job_id", "actual_end").where("actual_end is not null")
+    rows = promised.join(ended, "job_id").select(margin, overran.alias("overran")).collect()
+
+    def loss(over, margin):
+        return 0.95 * (over - margin) if over > margin else 0.05 * (margin - over)
+
+    assert len(rows) > 2000
+    assert 0.93 <= sum(r.overran <= r.margin for r in rows) / len(rows) <= 0.97
+    assert sum(loss(r.overran, r.margin) for r in rows) <= 1.02 * sum(loss(r.overran, plain) for r in rows)
+
+
+def test_promised_finish_times_without_finished_jobs(spark, data_root):
+    current = current_jobs(read_job_records(spark, f"{data_root}/odd"))
+    assert promised_finish_times(current.where("actual_end is null")).isEmpty()
+    assert not promised_finish_times(current).isEmpty()
