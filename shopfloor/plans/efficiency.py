@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import derive, distributions, efficiency, kpis
+from shopfloor.operators import derive, distributions, drivers, efficiency, kpis
+from shopfloor.operators import records as rec
 from shopfloor.plans.sqltext import BAND_LABELS, JOBS
 from shopfloor.sources import read_job_records
 
@@ -185,3 +186,8 @@ EFFICIENCY_OUTLIERS_SQL = _FENCES_SQL + (
 def approx_efficiency_quantiles_by_machine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based efficiency quartiles and P90 per machine, with exact counts."""
     return kpis.approx_efficiency_quantiles_by(read_job_records(spark, data_dir), "machine_id")
+
+
+def efficiency_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the spread in efficiency comes from delay, machine, department, shift or crew, adjusted for the others."""
+    return drivers.efficiency_drivers(rec.analysis_ready_jobs(rec.current_jobs(read_job_records(spark, data_dir))))
