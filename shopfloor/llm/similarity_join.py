@@ -9,7 +9,10 @@ first, so that most documents' prefixes hold nothing that another has.
    fill their prefix from the rest in order of hash.
 2. Documents with identical prefixes and set size are one group. Only groups
    are matched on prefix shingles, within reach of each other's size.
-3. In a cluster of matched groups, pairs of groups without a common prefix
+3. Large clusters of matched groups are matched anew with all shingles of
+   their texts counted. Uncounted ones let many short texts with one frequent
+   line meet, and their clusters would grow together as documents are added.
+4. In a cluster of matched groups, pairs of groups without a common prefix
    shingle or with sizes too far apart are passed over. The others expand into
    their members, whose full sets are compared.
 
@@ -35,6 +38,8 @@ from shopfloor.llm.words import shingle_set, word_hashes
 
 #: One in so many shingles, by hash, is ordered by its document count.
 COUNTED = 3
+#: Clusters of more texts are matched anew with all shingles counted.
+FEW_TEXTS = 64
 #: Texts and shingles that meet in one task.
 BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 1 << 19
 
@@ -66,7 +71,7 @@ def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.select("id", "key", "text").mapInArrow(run, "id long, key long, n long, counted long, set_a long, set_b long")
 
 
-def _shingles(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _shingles(texts: DataFrame, shingle_words: int, percent: int, one_in: int) -> DataFrame:
     """All counted shingles of each text and, where they are too few for its prefix, the others that fill it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +79,7 @@ def _shingles(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
             chosen = []
             for words in word_hashes(lower_texts(batch["text"])):
                 found = shingle_set(words, shingle_words)
-                first = found % np.uint64(COUNTED) == 0
+                first = found % np.uint64(one_in) == 0
                 lacking = int(_prefix_length(np.int64(len(found)), percent)) - np.count_nonzero(first) if len(found) else 0
                 chosen.append(np.concatenate([found[first], found[~first][: max(lacking, 0)]]))
             rows = np.repeat(np.arange(len(chosen)), [len(x) for x in chosen])
@@ -84,13 +89,13 @@ def _shingles(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     return texts.where("key is not null").select("key", "text").mapInArrow(run, "shingle long, key long")
 
 
-def _shared_prefixes(texts: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _shared_prefixes(texts: DataFrame, sets: DataFrame, shingle_words: int, percent: int, one_in: int) -> DataFrame:
     """The part of each set's prefix that other sets have too; sets without such a part are left out."""
-    shingles = _shingles(texts, shingle_words, percent)
+    shingles = _shingles(texts, shingle_words, percent, one_in)
     shared = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     # The shingle as an unsigned number decides whether it is a counted one.
     high, low = F.shiftrightunsigned("shingle", 32), F.col("shingle").bitwiseAND(F.lit(0xFFFFFFFF))
-    counted = F.pmod(high * F.lit((1 << 32) % COUNTED) + low, F.lit(COUNTED)) == 0
+    counted = F.pmod(high * F.lit((1 << 32) % one_in) + low, F.lit(one_in)) == 0
     place = F.struct(F.when(counted, F.col("texts")).otherwise(F.lit(0)).alias("texts"), F.col("shingle"))
     found = (
         shingles.join(shared, "shingle")
@@ -123,6 +128,24 @@ def _common_prefix(group: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
     return passes
 
 
+def _clusters(texts: DataFrame, sets: DataFrame, shingle_words: int, percent: int, one_in: int) -> DataFrame:
+    """Sets that may link with others, each with its ``cluster``; similar sets are always in the same one.
+
+    One in ``one_in`` shingles, by hash, is ordered by its document count.
+    """
+    prefixes = saved(_shared_prefixes(texts, sets.withColumnRenamed("id", "key"), shingle_words, percent, one_in), "prefixes")
+    grouped = saved(prefixes.groupBy("n", "prefix").agg(F.min("key").alias("group"), F.count(F.lit(1)).alias("members")), "groups")
+    # Sizes within reach of each other differ by one step at most.
+    step = F.floor(F.log(F.col("n").cast("double")) / (1.0001 * math.log(100 / percent) or 1.0)) if percent < 100 else F.col("n")
+    postings = grouped.select("group", F.explode("prefix").alias("shingle"), step.alias("step")).withColumn("step", F.explode(F.array("step", F.col("step") + 1)))
+    heads = postings.groupBy("shingle", "step").agg(F.min("group").alias("head"), F.max("group").alias("last")).where("head < last").drop("last")
+    matched = components(postings.join(heads, ["shingle", "step"]).select(F.col("head").alias("a"), F.col("group").alias("b")))
+
+    named = grouped.join(matched.select(F.col("id").alias("group"), "component"), "group", "left").where("members > 1 or component is not null")
+    members = named.withColumn("cluster", F.coalesce("component", "group")).drop("members", "component").join(prefixes, ["n", "prefix"])
+    return saved(members.select("cluster", "group", F.col("key").alias("id"), "n", "prefix"), "members")
+
+
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of ``percent`` / 100 or more, none missed.
 
@@ -139,17 +162,12 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     linked = every.where("n > 0 and key is not null")
     classes = saved(linked.groupBy("set_a", "set_b").agg(F.min("key").alias("id"), F.min(F.struct("id", "key")).alias("first"), F.first("n").alias("n"), F.first("counted").alias("counted")), "classes")
 
-    prefixes = saved(_shared_prefixes(texts, classes.withColumnRenamed("id", "key"), shingle_words, percent), "prefixes")
-    grouped = saved(prefixes.groupBy("n", "prefix").agg(F.min("key").alias("group"), F.count(F.lit(1)).alias("members")), "groups")
-    # Sizes within reach of each other differ by one step at most.
-    step = F.floor(F.log(F.col("n").cast("double")) / (1.0001 * math.log(100 / percent) or 1.0)) if percent < 100 else F.col("n")
-    postings = grouped.select("group", F.explode("prefix").alias("shingle"), step.alias("step")).withColumn("step", F.explode(F.array("step", F.col("step") + 1)))
-    heads = postings.groupBy("shingle", "step").agg(F.min("group").alias("head"), F.max("group").alias("last")).where("head < last").drop("last")
-    matched = components(postings.join(heads, ["shingle", "step"]).select(F.col("head").alias("a"), F.col("group").alias("b")))
-
-    named = grouped.join(matched.select(F.col("id").alias("group"), "component"), "group", "left").where("members > 1 or component is not null")
-    members = named.withColumn("cluster", F.coalesce("component", "group")).drop("members", "component").join(prefixes, ["n", "prefix"])
-    members = saved(members.select("cluster", "group", F.col("key").alias("id"), "n", "prefix"), "members")
+    members = _clusters(texts, classes.select("id", "n", "counted"), shingle_words, percent, COUNTED)
+    large = saved(members.groupBy("cluster").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > FEW_TEXTS).select("cluster"), "large")
+    if not large.isEmpty():
+        crowded = saved(members.join(large, "cluster").select("id", "n", F.col("n").alias("counted")), "crowded")
+        theirs = saved(texts_of(texts, crowded.select("id")).select(F.col("id").alias("key"), "text"), "texts")
+        members = members.join(large, "cluster", "left_anti").unionByName(_clusters(theirs, crowded, shingle_words, percent, 1))
     blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES))
     sizes = saved(members.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"), blocks.alias("blocks")).where("members > 1"), "sizes")
     whole = texts_of(texts, members.drop("n").join(sizes.select("cluster"), "cluster"))

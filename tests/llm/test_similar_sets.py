@@ -60,6 +60,7 @@ def blocks(request, monkeypatch):
         for name in ("BLOCK_SKETCHES", "BLOCK_SETS"):
             monkeypatch.setattr(sketches, name, 4)
         monkeypatch.setattr(joined, "BLOCK_TEXTS", 4)
+        monkeypatch.setattr(joined, "FEW_TEXTS", 4)
 
 
 def _collected(found):
@@ -100,3 +101,23 @@ def test_spanning_links_of_partly_connected_items():
     links = spanning_links(part, near)
     assert labels(known + links) == labels(every)
     assert len(links) == len(set(part.tolist())) - len(set(labels(every)))
+
+
+def test_texts_with_frequent_lines_in_common_stay_apart(spark, monkeypatch):
+    """Short invented texts of one frequent and one rare line each, some with a near copy: they must not all meet."""
+    rng = random.Random(5)
+    line = lambda n: " ".join(rng.choices(WORDS, k=n))
+    frequent = [line(14) for _ in range(6)]
+    texts = [f"{rng.choice(frequent)} {line(rng.randrange(9, 15))}" for _ in range(400)]
+    rows = list(enumerate(texts + [f"{x} {rng.choice(WORDS)}" for x in texts[:40]]))
+    met, compared = [], joined.compared
+
+    def watched(members, keys, sizes, compare):
+        met.append(max((r["members"] for r in sizes.collect()), default=0))
+        return compared(members, keys, sizes, compare)
+
+    monkeypatch.setattr(joined, "compared", watched)
+    monkeypatch.setattr(joined, "FEW_TEXTS", 8)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert _collected(joined.join_similar(docs)) == _components(rows, 5, 80)
+    assert max(met) <= 8
