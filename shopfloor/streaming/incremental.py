@@ -14,6 +14,9 @@ only the months those changes touch:
    appended to the monthly change log, and the processed files are recorded;
 4. the run's commit marker is written last.
 
+Each run also keeps a digest of every file's days, so that the next one
+matches only rows of changed days with the processed exports.
+
 A run stopped before its marker is invisible to readers and to the next run,
 which processes the same files again. The current-rows log is partitioned by
 month so step 2 prunes to the touched months.
@@ -21,7 +24,10 @@ month so step 2 prunes to the touched months.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor import storage
@@ -78,6 +84,32 @@ class MonthlyKpiTable:
         out = latest.select("month", *[F.col("_m")[c].alias(c) for c in MONTHLY_COLUMNS[1:]])
         return out.where(F.col("job_count") > 0)
 
+    def _unread(self, records: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+        """Rows of exports not processed yet, and a digest of each file and day of ``records``; None without new rows.
+
+        A file's day whose digest is as the last run left it holds nothing
+        new. Only rows of other days are matched with the processed exports.
+        """
+        day = F.to_date("exported_at").alias("day")
+        code = F.xxhash64("exported_at")
+        halves = [F.sum(code.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"), F.sum(F.shiftrightunsigned(code, 32)).alias("high")]
+        days = storage.stored(records.groupBy("source_file", day).agg(F.count(F.lit(1)).alias("rows"), *halves), "days")
+        done, runs = self.processed_files(), self.runs()
+        if done is None:
+            return None if days.isEmpty() else (records, days)
+
+        def same(*columns: str) -> Column:
+            return reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
+
+        named = lambda df: df.select(*[F.col(c).alias(f"_{c}") for c in df.columns])
+        last = self._read("days", runs[-1:])
+        changed = days if last is None else days.join(named(last.select(*days.columns)), same(*days.columns), "left_anti")
+        changed = named(storage.stored(changed.select("source_file", "day"), "changed"))
+        of_changed = lambda df: df.withColumn("day", day).join(changed, same("source_file", "day"), "left_semi").drop("day")
+        seen = storage.stored(of_changed(done.select("source_file", "exported_at")).distinct(), "seen")
+        new = of_changed(records).join(named(seen), same("source_file", "exported_at"), "left_anti")
+        return None if new.isEmpty() else (new, days)
+
     # ---- one run ----------------------------------------------------------------------------
 
     def run(self, records: DataFrame, exported_until=None) -> str | None:
@@ -88,26 +120,21 @@ class MonthlyKpiTable:
         its own and comes before all others; exports without a time wait for a
         run without ``exported_until``.
         """
-        export = ["source_file", "exported_at"]
-        named = [F.col(c).alias(f"_{c}") for c in export]
-        same = F.col("source_file").eqNullSafe(F.col("_source_file")) & F.col("exported_at").eqNullSafe(F.col("_exported_at"))
-        files = records.select(*export).distinct()
-        if exported_until is not None:
-            files = files.where(F.col("exported_at") <= F.lit(exported_until))
-        done = self.processed_files()
-        if done is not None:
-            files = files.join(done.select(*named), same, "left_anti")
-        if files.isEmpty():
+        eligible = records if exported_until is None else records.where(F.col("exported_at") <= F.lit(exported_until))
+        found = self._unread(eligible)
+        if found is None:
             return None
+        new, days = found
         run_id = storage.new_version_name()
-        new = with_measures(records.join(files.select(*named), same, "left_semi")).where(F.col("job_id").isNotNull())
+        exports = new.select("source_file", "exported_at")
+        new = with_measures(new).where(F.col("job_id").isNotNull())
         w = Window.partitionBy("job_id").orderBy(*latest_export_order())
         newest = new.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
         newest = newest.select(*[c for c in _ROW_COLUMNS if c != "deleted"], F.lit(False).alias("deleted"))
 
         prev = self.current_rows()
         if prev is None:
-            winners, tombs = newest, None
+            changes = newest
         else:
             p = prev.where(~F.col("deleted")).select(
                 "job_id", F.col("exported_at").alias("_pe"), F.col("source_file").alias("_ps"), F.col("month").alias("_pm"), F.lit(True).alias("_known")
@@ -115,23 +142,23 @@ class MonthlyKpiTable:
             j = newest.join(p, "job_id", "left")
             before = F.struct(F.col("_pe").alias("exported_at"), F.col("_ps").alias("source_file"))
             newer = F.col("_known").isNull() | (F.struct("exported_at", "source_file") > before)  # nulls in structs come first
-            j = j.where(newer)
-            winners = j.select(*_ROW_COLUMNS)
-            tombs = j.where(F.col("_known").isNotNull() & ~F.col("_pm").eqNullSafe(F.col("month"))).select(
-                "job_id", F.col("_pe").alias("exported_at"), F.col("_ps").alias("source_file"), F.col("_pm").alias("month"),
-                F.lit(True).alias("deleted"), F.lit(None).cast("boolean").alias("on_time"),
-                F.lit(None).cast("long").alias("capacity_util_cents"), F.lit(None).cast("long").alias("lead_time_us"),
-                F.lit(None).cast("double").alias("lead_time_hrs"), F.lit(None).cast("double").alias("score"),
-            )
-        changes = winners if tombs is None else winners.unionByName(tombs)
-        changes = changes.withColumn("run_id", F.lit(run_id)).checkpoint(eager=True)
-        changes.write.mode("append").partitionBy("run_id", "month").parquet(f"{self.dir}/rows")
-
-        touched = changes.select("month").where(F.col("month").isNotNull()).distinct()
-        log = self.spark.read.option("basePath", f"{self.dir}/rows").parquet(f"{self.dir}/rows")
-        log = log.where(F.col("run_id").isin([*self.runs(), run_id])).join(touched, "month", "left_semi")
-        wl = Window.partitionBy("job_id").orderBy(F.col("run_id").desc(), F.col("deleted").asc())
-        live = log.withColumn("_rn", F.row_number().over(wl)).where((F.col("_rn") == 1) & ~F.col("deleted"))
+            moved = F.col("_known").isNotNull() & ~F.col("_pm").eqNullSafe(F.col("month"))
+            old = {"job_id": F.col("job_id"), "exported_at": F.col("_pe"), "source_file": F.col("_ps"), "month": F.col("_pm"), "deleted": F.lit(True)}
+            types = {f.name: f.dataType for f in newest.schema}
+            winner = F.struct(*_ROW_COLUMNS)
+            tomb = F.struct(*[old.get(c, F.lit(None)).cast(types[c]).alias(c) for c in _ROW_COLUMNS])
+            # Both from one row, so that the join runs once.
+            changes = j.where(newer).select(F.inline(F.when(moved, F.array(winner, tomb)).otherwise(F.array(winner))))
+        changes.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id", "month").parquet(f"{self.dir}/rows")
+
+        changes = self._read("rows", [run_id])
+        touched = storage.stored(changes.select("month").where(F.col("month").isNotNull()).distinct(), "months")
+        if prev is None:
+            live = changes  # one row per job
+        else:
+            log = self._read("rows", [*self.runs(), run_id]).join(touched, "month", "left_semi")
+            wl = Window.partitionBy("job_id").orderBy(F.col("run_id").desc(), F.col("deleted").asc())
+            live = log.withColumn("_rn", F.row_number().over(wl)).where((F.col("_rn") == 1) & ~F.col("deleted"))
         agg = live.groupBy("month").agg(
             F.count(F.lit(1)).alias("job_count"),
             (F.count_if("on_time") * 100.0 / F.count(F.lit(1))).alias("on_time_pct"),
@@ -145,6 +172,7 @@ class MonthlyKpiTable:
             "on_time_pct", "avg_capacity_pct", "avg_lead_hrs", "avg_efficiency",
         )
         monthly.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{self.dir}/monthly")
-        files.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{self.dir}/files")
+        exports.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{self.dir}/files")
+        days.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{self.dir}/days")
         storage.write_marker(self.spark, f"{self.dir}/commits/{run_id}", run_id)
         return run_id

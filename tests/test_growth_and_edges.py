@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from shopfloor import storage
 from shopfloor.operators import distributions, efficiency, kpis
 from shopfloor.plans import exports, records
 from shopfloor.schema import RECORD_SCHEMA
@@ -53,6 +54,23 @@ def test_exports_without_name_or_time_are_read_once(spark, fresh_dir):
     assert table.run(first.union(exported(("J1", 3, "b.csv", day), ("J2", 3, "b.csv", day)))) and counts() == {"02": 1, "03": 2}
 
 
+def test_late_rows_of_a_processed_day_are_read_without_copies(spark, fresh_dir):
+    def exported(*rows):
+        whole = [tuple({"job_id": job, "scheduled_start": datetime(2024, month, 5), "source_file": "a.csv", "exported_at": at}.get(c) for c in RECORD_SCHEMA.names) for job, month, at in rows]
+        return spark.createDataFrame(whole, RECORD_SCHEMA)
+
+    copies = lambda: storage.list_dirs(spark, spark.sparkContext._jsc.sc().getCheckpointDir().get())
+    table, before = MonthlyKpiTable(spark, fresh_dir()), [x for x in copies() if x.startswith("rdd-")]
+    counts = lambda: {r["month"][-2:]: r["job_count"] for r in table.monthly().collect()}
+    noon, morning = datetime(2024, 6, 1, 12), datetime(2024, 6, 1, 6)
+    first = exported(("J1", 1, noon), ("J2", 2, noon))
+    assert table.run(first) and counts() == {"01": 1, "02": 1}
+    late = first.union(exported(("J1", 3, morning), ("J3", 3, morning)))
+    assert table.run(late) and counts() == {"01": 1, "02": 1, "03": 1}
+    assert table.run(late.union(exported(("J4", 4, noon)))) is None  # an export is read once
+    assert [x for x in copies() if x.startswith("rdd-")] == before
+
+
 def test_constant_delay_gives_null_statistics(spark, data_root):
     jobs = read_job_records(spark, f"{data_root}/odd").withColumn("delay_hours", F.lit(2.0))
     fit = distributions.delay_efficiency_regression(jobs).first()
