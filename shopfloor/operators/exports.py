Nightly load report: choose each job's latest export once

Symptom: nightly_load_report read job_records twice and the landing files nine times, and worked out the current jobs for the merge and again for the figures before it.
Evidence: over 1.3 million job records and 188,000 CSV lines it read 11.0 million rows, shuffled 363 MB and took 165 CPU seconds.
Fix: one join merges the CSV rows and keeps the rows they replace, so the jobs before the load come out of the merged table; file names and headers are looked up once, CSV fields are taken out of their line once, and labels already in documented spelling aren't folded.
Effect: at 1 GB of input CPU 1953 -> 1415 s, shuffle 3.56 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.74 GB, longest task 60 -> 33 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9157 -> 5611 s, shuffle 21.25 -> 9.01 GB, spill 0.00 -> 0.00 GB, read 20.34 -> 16.51 GB, longest task 128 -> 107 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1939 -> 1505 s, shuffle 3.56 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.74 GB, longest task 61 -> 31 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -26,13 +26,14 @@ def check_headers(parsed: DataFrame) -> None:
         raise MissingHeaderColumn(f"header of {f} lacks column {c}")
 
 
-def parse_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_exports(lines: DataFrame, headers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(typed rows, quarantined lines) from landing lines.
 
     Typed rows: file_name, line_no and the 16 job columns. Quarantine:
-    file_name, line_no, line and reason ('empty' or 'field_count').
+    file_name, line_no, line and reason ('empty' or 'field_count'). For
+    ``headers`` see ``parse_export_lines``.
     """
-    classified = classify_data_lines(parse_export_lines(lines))
+    classified = classify_data_lines(parse_export_lines(lines, headers))
     rows = bind_by_header(classified.where(F.col("reason").isNull()))
     bad = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return rows, bad
@@ -76,12 +77,34 @@ def latest_csv_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_current(current: DataFrame, csv_rows: DataFrame) -> DataFrame:
+def overlay(rows: DataFrame, newer: DataFrame) -> DataFrame:
+    """Per job id, the row of ``newer`` or else the one of ``rows``; ``replaced`` is the row that gave way, or null.
+
+    Both have one row per job and the same columns. One join finds all, so that neither side is computed twice.
+    """
+    whole = lambda df, name: df.select("job_id", F.struct(*rows.columns).alias(name))
+    both = whole(rows, "_old").join(whole(newer, "_new"), "job_id", "full_outer")
+    replaced = F.when(F.col("_new").isNotNull(), F.col("_old")).alias("replaced")
+    return both.select(F.coalesce("_new", "_old").alias("_row"), replaced).select("_row.*", "replaced")
+
+
+def merge_current(current: DataFrame, csv_rows: DataFrame, keep_replaced: bool = False) -> DataFrame:
     """Current jobs with the CSV batch merged in: CSV rows replace whole rows, new jobs are added.
 
-    ``current`` has the 16 job columns and ``source``. Jobs absent from the
-    batch keep their row. One shuffle by job id on each side.
+    ``current`` has one row per job, with the 16 job columns and ``source``.
+    Jobs absent from the batch keep their row. With ``keep_replaced``, the
+    column ``in_records`` of ``current`` stays (null in CSV rows), and
+    ``replaced`` holds the row that a CSV row replaces.
     """
     latest = latest_csv_rows(csv_rows)
-    kept = current.join(latest.select("job_id"), "job_id", "left_anti")
-    return kept.select(*JOB_COLUMNS, "source").unionByName(latest)
+    if not keep_replaced:
+        return overlay(current.select(*latest.columns), latest).drop("replaced")
+    latest = latest.withColumn("in_records", F.lit(None).cast("boolean"))
+    return overlay(current.select(*latest.columns), latest)
+
+
+def before_merge(merged: DataFrame) -> DataFrame:
+    """The jobs of job_records as they were before a merge, out of its result with the replaced rows."""
+    old = F.col("replaced")
+    before = lambda c: F.when(old.isNotNull(), old[c]).otherwise(F.col(c)).alias(c)
+    return merged.where(before("in_records")).select(*[before(c) for c in JOB_COLUMNS])

@@ -154,7 +154,8 @@ def documented_label(text: Column, names: list[str]) -> Column:
     folded = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     folded = F.trim(F.regexp_replace(folded, LABEL_SPACE, " "))
     known = F.create_map(*[F.lit(x) for name in names for x in (name.lower(), name)])
-    return F.coalesce(F.element_at(known, folded), text)
+    # Most texts are documented names already and need no folding.
+    return F.when(text.isin(names), text).otherwise(F.coalesce(F.element_at(known, folded), text))
 
 
 def analysis_ready_jobs(current: DataFrame) -> DataFrame:

@@ -85,12 +85,19 @@ def typed_job_columns(field_of) -> list[Column]:
     return out
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
+    """(file_name, header) of every file that has a line 1; header is the array of its names."""
+    header = split_fields(strip_carriage_return(F.col("line")))
+    return lines.where(F.col("line_no") == 1).select("file_name", header.alias("header"))
+
+
+def parse_export_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Split every line into fields and attach its file's header.
 
     Returns file_name, line_no, line (carriage return removed), had_cr,
     fields and header (array of header names, null when the file has no
-    line 1). Header lines stay in the output with line_no 1.
+    line 1). Header lines stay in the output with line_no 1. ``headers``
+    from ``file_headers`` saves looking for them in ``lines`` again.
     """
     base = lines.select(
         "file_name",
@@ -98,8 +105,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         F.col("line").endswith("\r").alias("had_cr"),
         strip_carriage_return(F.col("line")).alias("line"),
     ).withColumn("fields", split_fields(F.col("line")))
-    headers = base.where(F.col("line_no") == 1).select("file_name", F.col("fields").alias("header"))
-    return base.join(headers, "file_name", "left")
+    return base.join(file_headers(lines) if headers is None else headers, "file_name", "left")
 
 
 def classify_data_lines(parsed: DataFrame) -> DataFrame:
@@ -122,13 +128,17 @@ def missing_header_columns(parsed: DataFrame) -> DataFrame:
 
 
 def bind_by_header(good: DataFrame) -> DataFrame:
-    """Typed job rows from good data lines, each field taken by its header name."""
+    """Typed job rows from good data lines, each field taken by its header name.
+
+    Fields are looked up in a step of their own, as typing uses each text several times.
+    """
 
     def field_of(header_name: str) -> Column:
         pos = F.array_position(F.col("header"), header_name)
         return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
 
-    return good.select("file_name", "line_no", *typed_job_columns(field_of))
+    texts = good.select("file_name", "line_no", *[field_of(name).alias(name) for name in CSV_HEADER_NAMES])
+    return texts.select("file_name", "line_no", *typed_job_columns(F.col))
 
 
 def header_column_map() -> dict[str, str]:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shopfloor import storage
 from shopfloor.operators.exports import check_headers, parse_exports
 from shopfloor.schema import JOB_COLUMNS
-from shopfloor.sources.csv_lines import parse_export_lines
+from shopfloor.sources.csv_lines import file_headers
 
 
 def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
@@ -50,13 +50,16 @@ def load_new_exports(spark: SparkSession, lines: DataFrame, table_dir: str) -> s
     batches = committed_batches(spark, table_dir)
     loaded = _committed(spark, table_dir, "loaded", batches)
     new_lines = lines if loaded is None else lines.join(loaded.select("file_name"), "file_name", "left_anti")
-    parsed = parse_export_lines(new_lines)
-    check_headers(parsed)
-    files = new_lines.select("file_name").distinct()
+    # Each file's name and first line, which all steps need, are looked up once.
+    first = F.when(F.col("line_no") == 1, F.col("line")).alias("line")
+    found = storage.stored(new_lines.select("file_name", first).distinct(), "first-lines")
+    headers = file_headers(found.where(F.col("line").isNotNull()).withColumn("line_no", F.lit(1)))
+    check_headers(headers.withColumn("line_no", F.lit(1)))
+    files = found.select("file_name").distinct()
     if files.isEmpty():
         return None
     batch_id = f"{storage.new_version_name()}_{uuid.uuid4().hex[:6]}"
-    rows, bad = parse_exports(new_lines)
+    rows, bad = parse_exports(new_lines, headers)
     tag = F.lit(batch_id)
     (
         rows.withColumn("month", F.date_format("scheduled_start", "yyyy-MM"))

@@ -6,12 +6,13 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from shopfloor.operators.exports import merge_current
 from shopfloor.operators.machines import lateness_breakdown
 from shopfloor.operators.records import analysis_ready_jobs, current_jobs
 from shopfloor.operators.restatements import kpis_as_reported
 from shopfloor.plans import exports
 from shopfloor.plans.kpis import KPI_DASHBOARD_SQL
-from shopfloor.schema import RECORD_SCHEMA
+from shopfloor.schema import CSV_HEADER_NAMES, EXPORT_LINE_SCHEMA, RECORD_SCHEMA
 from shopfloor.sources import read_job_records
 from tests.compare import assert_same
 
@@ -47,6 +48,40 @@ def _job(job_id, exported, month, end_hour):
     }
 
 
+def test_nightly_load_finds_the_replaced_jobs_without_a_second_read(spark, fresh_dir, monkeypatch):
+    """A loaded row replaces its job also where either has no department; a job gone from the records stays in the table."""
+    folder, reads = fresh_dir(), []
+    monkeypatch.setattr(exports, "read_job_records", lambda *a: reads.append(a) or read_job_records(*a))
+
+    def exported(**departments):
+        rows = [{"job_id": job, "department": name, "source_file": "a.csv", "exported_at": datetime(2025, 1, 1)} for job, name in departments.items()]
+        jobs = spark.createDataFrame([tuple(r.get(f.name) for f in RECORD_SCHEMA) for r in rows], RECORD_SCHEMA)
+        jobs.write.mode("overwrite").parquet(f"{folder}/job_records.parquet")
+
+    def counts():
+        reads.clear()
+        rows = exports.nightly_load_report(spark, folder).where("kpi = 'job_count' and level != 'shift'").collect()
+        assert len(reads) == 1
+        return {r["group_key"]: (r["before"], r["after"]) for r in rows}
+
+    loaded = {"J2": "quality ", "J3": "", "J4": "Packaging"}
+    lines = [",".join(CSV_HEADER_NAMES), *[f"{job},M1,{name}" + "," * 13 for job, name in loaded.items()], "J5,too short"]
+    spark.createDataFrame([("b.csv", i, line) for i, line in enumerate(lines, 1)], EXPORT_LINE_SCHEMA).write.parquet(f"{folder}/job_export_lines.parquet")
+    exported(J1="Assembly", J2=None, J3="Assembly")
+    assert counts() == {None: (3, 4), "Assembly": (2, 1), "Quality": (0, 1), "Packaging": (0, 1)}
+    exported(J2=None, J3="Assembly")
+    assert counts() == {None: (2, 4), "Assembly": (1, 1), "Quality": (0, 1), "Packaging": (0, 1)}
+
+
+def test_merge_computes_each_side_once(spark, data_root):
+    data = f"{data_root}/odd"
+    current = current_jobs(read_job_records(spark, data)).withColumnRenamed("source_file", "source")
+    rows = read_job_records(spark, data).select("*", F.lit("b.csv").alias("file_name"), F.lit(2).alias("line_no"))
+    merged = merge_current(current, rows.where("machine_id = 'M-01' or job_id is null"))
+    assert merged.columns == [*RECORD_SCHEMA.names[:16], "source"]
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
+
+
 def test_a_correction_changes_only_later_reports(spark):
     rows = [
         _job("a", datetime(2025, 1, 20), 1, 14),
