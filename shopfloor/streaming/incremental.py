Incremental monthly KPIs: pass over older exports and untouched months

Symptom: each run of incremental_monthly_kpis went over all job records four times, also when nearly all of them had been processed, and read its own changes again to see which months they touch.
Evidence: three runs over 1.3 million job records read 20.9 million rows in 50 table scans.
Fix: the span of changed file names goes to the Parquet reader, a first run takes its digests from the exports it has just written, no separate pass asks whether there is anything new, and the touched months come from the folder names, so only their partitions are listed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1089 -> 925 s, shuffle 2.40 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.03 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3068 -> 2952 s, shuffle 14.21 -> 14.43 GB, spill 0.00 -> 0.00 GB, read 18.72 -> 12.28 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 542 -> 542 MB; with hot keys, at 1 GB of input CPU 879 -> 1002 s, shuffle 2.40 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.03 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -4,14 +4,14 @@ Each run takes the exports not processed yet (a file name and a time, so an expo
 never split between runs), works out which jobs they change, and rewrites
 only the months those changes touch:
 
-1. the newest new row per job is compared with the job's current row; a
-   newer one wins and is appended to the current-rows change log under its
+1. the new exports are recorded, and the newest new row per job is compared
+   with the job's current row; a newer one wins and is appended to the current-rows change log under its
    month, and if the job moved from another month a tombstone is appended
    under the old month;
 2. every month that received a row or a tombstone is recomputed from the
    change log, reading only those month partitions;
 3. the recomputed month rows (a month left empty gets job_count 0) are
-   appended to the monthly change log, and the processed files are recorded;
+   appended to the monthly change log;
 4. the run's commit marker is written last.
 
 Each run also keeps a digest of every file's days, so that the next one
@@ -42,6 +42,13 @@ _ROW_COLUMNS = [
 ]
 
 
+def _digests(exports: DataFrame) -> DataFrame:
+    """Per file and day: how many rows there are, and two sums that change if any of their export times does."""
+    code = F.xxhash64("exported_at")
+    halves = [F.sum(code.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"), F.sum(F.shiftrightunsigned(code, 32)).alias("high")]
+    return exports.groupBy("source_file", F.to_date("exported_at").alias("day")).agg(F.count(F.lit(1)).alias("rows"), *halves)
+
+
 class MonthlyKpiTable:
     """State of the incremental monthly KPI job under one folder."""
 
@@ -84,19 +91,20 @@ class MonthlyKpiTable:
         out = latest.select("month", *[F.col("_m")[c].alias(c) for c in MONTHLY_COLUMNS[1:]])
         return out.where(F.col("job_count") > 0)
 
-    def _unread(self, records: DataFrame) -> tuple[DataFrame, DataFrame] | None:
-        """Rows of exports not processed yet, and a digest of each file and day of ``records``; None without new rows.
+    def _unread(self, records: DataFrame) -> tuple[DataFrame, DataFrame | None] | None:
+        """Rows of exports not processed yet, and the digests of ``records``; None if nothing changed.
 
         A file's day whose digest is as the last run left it holds nothing
         new. Only rows of other days are matched with the processed exports.
+        Where file names begin with or hold a date in order, the span of the
+        changed names lets the Parquet reader pass over older data. (It can't
+        do so by times without a zone.) To the first run all rows are new,
+        and it takes the digests from the exports that it writes.
         """
-        day = F.to_date("exported_at").alias("day")
-        code = F.xxhash64("exported_at")
-        halves = [F.sum(code.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"), F.sum(F.shiftrightunsigned(code, 32)).alias("high")]
-        days = storage.stored(records.groupBy("source_file", day).agg(F.count(F.lit(1)).alias("rows"), *halves), "days")
         done, runs = self.processed_files(), self.runs()
         if done is None:
-            return None if days.isEmpty() else (records, days)
+            return records, None
+        days = storage.stored(_digests(records), "days")
 
         def same(*columns: str) -> Column:
             return reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
@@ -105,10 +113,13 @@ class MonthlyKpiTable:
         last = self._read("days", runs[-1:])
         changed = days if last is None else days.join(named(last.select(*days.columns)), same(*days.columns), "left_anti")
         changed = named(storage.stored(changed.select("source_file", "day"), "changed"))
-        of_changed = lambda df: df.withColumn("day", day).join(changed, same("source_file", "day"), "left_semi").drop("day")
+        count, least, most = changed.agg(F.count(F.lit(1)), F.min("_source_file"), F.max("_source_file")).first()
+        if not count:
+            return None
+        span = F.col("source_file").isNull() | F.col("source_file").between(least, most)
+        of_changed = lambda df: df.where(span).withColumn("day", F.to_date("exported_at")).join(changed, same("source_file", "day"), "left_semi").drop("day")
         seen = storage.stored(of_changed(done.select("source_file", "exported_at")).distinct(), "seen")
-        new = of_changed(records).join(named(seen), same("source_file", "exported_at"), "left_anti")
-        return None if new.isEmpty() else (new, days)
+        return of_changed(records).join(named(seen), same("source_file", "exported_at"), "left_anti"), days
 
     # ---- one run ----------------------------------------------------------------------------
 
@@ -126,7 +137,12 @@ class MonthlyKpiTable:
             return None
         new, days = found
         run_id = storage.new_version_name()
-        exports = new.select("source_file", "exported_at")
+        exports = new.select("source_file", "exported_at").withColumn("run_id", F.lit(run_id))
+        exports.write.mode("append").partitionBy("run_id").parquet(f"{self.dir}/files")
+        if not storage.exists(self.spark, f"{self.dir}/files/run_id={run_id}"):  # no rows, no folder
+            return None
+        if days is None:
+            days = _digests(self._read("files", [run_id]))
         new = with_measures(new).where(F.col("job_id").isNotNull())
         w = Window.partitionBy("job_id").orderBy(*latest_export_order())
         newest = new.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
@@ -151,28 +167,21 @@ class MonthlyKpiTable:
             changes = j.where(newer).select(F.inline(F.when(moved, F.array(winner, tomb)).otherwise(F.array(winner))))
         changes.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id", "month").parquet(f"{self.dir}/rows")
 
-        changes = self._read("rows", [run_id])
-        touched = storage.stored(changes.select("month").where(F.col("month").isNotNull()).distinct(), "months")
-        if prev is None:
-            live = changes  # one row per job
-        else:
-            log = self._read("rows", [*self.runs(), run_id]).join(touched, "month", "left_semi")
-            wl = Window.partitionBy("job_id").orderBy(F.col("run_id").desc(), F.col("deleted").asc())
-            live = log.withColumn("_rn", F.row_number().over(wl)).where((F.col("_rn") == 1) & ~F.col("deleted"))
-        agg = live.groupBy("month").agg(
-            F.count(F.lit(1)).alias("job_count"),
-            (F.count_if("on_time") * 100.0 / F.count(F.lit(1))).alias("on_time_pct"),
+        # The months touched are the folders just written. A job's last entry in a month tells whether it is still there.
+        touched = [name.removeprefix("month=") for name in storage.list_dirs(self.spark, f"{self.dir}/rows/run_id={run_id}")]
+        log = self._read("rows", [*self.runs(), run_id]).where(F.col("month").isin(touched))
+        if prev is not None:
+            wl = Window.partitionBy("job_id", "month").orderBy(F.col("run_id").desc())
+            log = log.withColumn("_rn", F.row_number().over(wl)).where(F.col("_rn") == 1)
+        jobs = F.count_if(~F.col("deleted"))
+        monthly = log.groupBy("month").agg(  # tombstones have no measures
+            jobs.alias("job_count"),
+            F.try_divide(F.count_if("on_time") * 100.0, jobs).alias("on_time_pct"),
             avg_capacity_pct().alias("avg_capacity_pct"),
             avg_lead_hrs().alias("avg_lead_hrs"),
             F.avg("score").alias("avg_efficiency"),
         )
-        monthly = touched.join(agg, "month", "left").select(
-            "month",
-            F.coalesce("job_count", F.lit(0)).cast("long").alias("job_count"),
-            "on_time_pct", "avg_capacity_pct", "avg_lead_hrs", "avg_efficiency",
-        )
         monthly.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{self.dir}/monthly")
-        exports.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{self.dir}/files")
         days.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(f"{self.dir}/days")
         storage.write_marker(self.spark, f"{self.dir}/commits/{run_id}", run_id)
         return run_id

@@ -71,6 +71,22 @@ def test_late_rows_of_a_processed_day_are_read_without_copies(spark, fresh_dir):
     assert [x for x in copies() if x.startswith("rdd-")] == before
 
 
+def test_a_run_passes_over_older_exports(spark, fresh_dir):
+    """J1 moves to another month and back; the reader gets the span of changed file names, so it can leave older data out."""
+    folder, table = fresh_dir(), MonthlyKpiTable(spark, fresh_dir())
+    months = {datetime(2024, 6, day, 9): month for day, month in ((1, 1), (2, 2), (3, 1))}
+    for n, (at, month) in enumerate(months.items(), 1):
+        row = {"job_id": "J1", "scheduled_start": datetime(2024, month, 5), "source_file": f"{at:%m%d}.csv", "exported_at": at}
+        spark.createDataFrame([tuple(row.get(c) for c in RECORD_SCHEMA.names)], RECORD_SCHEMA).write.mode("append").parquet(folder)
+        records = spark.read.parquet(folder)
+        if n > 1:
+            plan = table._unread(records)[0]._jdf.queryExecution().executedPlan().toString()
+            assert f"GreaterThanOrEqual(source_file,060{n}.csv)" in plan
+        assert table.run(records)
+        assert [(r["month"], r["job_count"]) for r in table.monthly().collect()] == [(f"2024-0{month}", 1)]
+        assert table.run(records) is None
+
+
 def test_constant_delay_gives_null_statistics(spark, data_root):
     jobs = read_job_records(spark, f"{data_root}/odd").withColumn("delay_hours", F.lit(2.0))
     fit = distributions.delay_efficiency_regression(jobs).first()
