@@ -32,12 +32,14 @@ def fold_aggregates(events: DataFrame) -> list[Column]:
     """Aggregates folding a job's events into its current state.
 
     Each attribute takes its value from the latest event (by event_time, then
-    event_id) that sets it; NaN counts as unset. ``max_by`` skips rows whose
-    ordering is null, which is how unset values are passed over.
+    event_id) that sets it; NaN counts as unset. ``max`` skips nulls, which is
+    how unset values are passed over. Value and order are one field, as these
+    fields make up most of what is shuffled.
     """
     types = dict(events.dtypes)
     aggs = [
-        F.max_by(F.col(a), F.when(_has_value(a, types[a]), _order())).alias(a) for a in JOB_ATTRIBUTES
+        F.max(F.when(_has_value(a, types[a]), F.struct("event_time", "event_id", F.col(a).alias("value"))))["value"].alias(a)
+        for a in JOB_ATTRIBUTES
     ]
     aggs += [
         F.max("event_time").alias("last_event_time"),

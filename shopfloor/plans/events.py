@@ -23,10 +23,11 @@ def job_state_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The stream runs until it has consumed what is available, then the current
     table is read back. Run again on the same folder, it resumes from its
-    checkpoint and only new events are processed.
+    checkpoint and only new events are processed. Folders named job_states hold
+    the progress of an earlier form of the stream, which this one can't resume.
     """
-    table = storage.location(spark, "job_states", _tag(data_dir))
-    ckpt = storage.location(spark, "_checkpoints", "job_states", _tag(data_dir))
+    table = storage.location(spark, "folded_job_states", _tag(data_dir))
+    ckpt = storage.location(spark, "_checkpoints", "folded_job_states", _tag(data_dir))
     q = job_state.start_job_state_stream(read_stream(spark, data_dir, "job_events", EVENT_SCHEMA), table, ckpt)
     q.awaitTermination()
     return job_state.current_states(spark, table)

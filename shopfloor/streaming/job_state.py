@@ -42,8 +42,11 @@ def start_job_state_stream(events: DataFrame, table_dir: str, checkpoint: str, a
 
 def current_states(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest state row per job in the change log."""
-    changes = ChangeLog(spark, table_dir).read()
+    log = ChangeLog(spark, table_dir)
+    batches, changes = log.committed(), log.read()
     if changes is None:
         raise FileNotFoundError(f"no committed job states in {table_dir}")
+    if len(batches) == 1:  # it has one row per job
+        return changes.select(*STATE_COLUMNS)
     latest = changes.groupBy("job_id").agg(F.max_by(F.struct(*STATE_COLUMNS[1:]), F.col("batch_id")).alias("_s"))
     return latest.select("job_id", *[F.col("_s")[c].alias(c) for c in STATE_COLUMNS[1:]])

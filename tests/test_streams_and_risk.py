@@ -10,7 +10,7 @@ from shopfloor.plans import events, streams
 from shopfloor.schema import EVENT_SCHEMA, RECORD_SCHEMA
 from shopfloor.sources import read_job_records
 from shopfloor.sources.tables import read_stream
-from shopfloor.streaming import adherence, completions
+from shopfloor.streaming import adherence, completions, job_state
 from tests.compare import assert_same, duck
 
 
@@ -42,6 +42,27 @@ def test_hourly_windows_keep_events_that_arrive_out_of_order(spark, data_root, f
     assert_same(got, duck(f"{data_root}/sf0.001").sql(events.HOURLY_COMPLETIONS_STREAM_SQL).df())
 
 
+def test_job_states_over_several_runs(spark, data_root, fresh_dir):
+    """Events arrive latest first, and all of them once more in a later run; a single batch is read without a shuffle."""
+    folder, source = fresh_dir(), f"{data_root}/odd/job_events.parquet"
+    _in_parts(spark, source, f"{folder}/job_events.parquet", "received_at")
+
+    def run():
+        stream = read_stream(spark, folder, "job_events", EVENT_SCHEMA, max_files_per_trigger=2)
+        job_state.start_job_state_stream(stream, f"{folder}/out", f"{folder}/progress").awaitTermination()
+        return job_state.current_states(spark, f"{folder}/out").toPandas()
+
+    want = duck(f"{data_root}/odd").sql(events.JOB_STATE_FROM_EVENTS_SQL).df()
+    assert_same(run(), want)
+    spark.read.parquet(source).coalesce(1).write.mode("append").parquet(f"{folder}/job_events.parquet")
+    assert_same(run(), want)
+    stream = read_stream(spark, folder, "job_events", EVENT_SCHEMA)
+    job_state.start_job_state_stream(stream, f"{folder}/whole", f"{folder}/whole_progress").awaitTermination()
+    states = job_state.current_states(spark, f"{folder}/whole")
+    assert "Aggregate" not in states._jdf.queryExecution().optimizedPlan().toString()
+    assert_same(states.toPandas(), want)
+
+
 def test_late_job_risk_on_jobs_after_the_cutoff(spark, data_root):
     current = current_jobs(read_job_records(spark, f"{data_root}/sf0.01"))
     cutoff = "2025-07-01 00:00:00"
